@@ -1,0 +1,20 @@
+"""Size checks that guard broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when a bounded count shows it is small.
+
+    Beyond the bound the DataFrame is returned unmarked and Spark plans a
+    shuffle join (adaptive execution may still broadcast it from runtime sizes).
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
