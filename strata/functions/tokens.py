@@ -27,11 +27,20 @@ NULL_TOKENS: tuple[str, ...] = (
 )
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Return ``col`` with every exact missing-value token replaced by null.
 
-    With more than ten tokens Catalyst turns ``isin`` into a hash-set lookup
-    (``InSet``), so this stays one cheap codegen'd expression per field.
+    With more than ten tokens Catalyst turns the ``IN`` list into a hash-set
+    lookup (``InSet``), so this stays one cheap codegen'd expression per field.
+    A column name is expanded in one SQL expression, which keeps plan
+    construction to a single call however many tokens there are.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        listed = ", ".join(_sql_literal(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {name} END")
+    return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)

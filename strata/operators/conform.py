@@ -112,6 +112,7 @@ def lookup(
     attributes: Sequence[str],
     batch_col: str = BATCH,
     broadcast_max_rows: int | None = None,
+    matched_flag: str | None = None,
 ) -> DataFrame:
     """Left-join ``attributes`` of ``dim`` onto ``fact`` by batch and null-safe key.
 
@@ -121,11 +122,15 @@ def lookup(
     broadcast only after a bounded count proves it is at most that large;
     otherwise Spark (with adaptive execution) chooses the join.
     """
-    d = dim.select(F.col(batch_col).alias("_d_batch"), F.col(key).alias("_d_key"), *attributes)
+    extra = [F.lit(True).alias("_d_hit")] if matched_flag else []
+    d = dim.select(F.col(batch_col).alias("_d_batch"), F.col(key).alias("_d_key"), *attributes, *extra)
     if broadcast_max_rows is not None:
         d = broadcast_if_small(d, broadcast_max_rows)
     cond = (fact[batch_col] == d["_d_batch"]) & fact[key].eqNullSafe(d["_d_key"])
-    return fact.join(d, cond, "left").drop("_d_batch", "_d_key")
+    out = fact.join(d, cond, "left").drop("_d_batch", "_d_key")
+    if matched_flag:
+        out = out.withColumn(matched_flag, F.col("_d_hit").isNotNull()).drop("_d_hit")
+    return out
 
 
 def conform_fact(
@@ -133,8 +138,21 @@ def conform_fact(
     customers: DataFrame,
     products: DataFrame,
     product_broadcast_max_rows: int | None = None,
+    match_flags: bool = False,
 ) -> DataFrame:
-    """The Silver fact: clean orders enriched from the same batch's dimensions."""
-    df = lookup(orders, customers, "customer_id", CUSTOMER_ATTRIBUTES)
-    df = lookup(df, products, "product_id", PRODUCT_ATTRIBUTES, broadcast_max_rows=product_broadcast_max_rows)
-    return df.select(*FACT_COLUMNS)
+    """The Silver fact: clean orders enriched from the same batch's dimensions.
+
+    With ``match_flags`` two booleans, ``_customer_matched`` and
+    ``_product_matched``, tell whether each lookup found a dimension row.
+    """
+    df = lookup(orders, customers, "customer_id", CUSTOMER_ATTRIBUTES, matched_flag="_customer_matched" if match_flags else None)
+    df = lookup(
+        df,
+        products,
+        "product_id",
+        PRODUCT_ATTRIBUTES,
+        broadcast_max_rows=product_broadcast_max_rows,
+        matched_flag="_product_matched" if match_flags else None,
+    )
+    flags = ["_customer_matched", "_product_matched"] if match_flags else []
+    return df.select(*FACT_COLUMNS, *flags)

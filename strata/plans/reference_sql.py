@@ -33,7 +33,8 @@ def silver_ctes() -> str:
 
 def reference_sql(name: str) -> str:
     """A complete statement for ``name``: the Silver CTEs followed by the query's own SELECT."""
-    return "WITH " + silver_ctes() + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+    query = (SQL_DIR / f"{name}.sql").read_text().format(null_tokens=_token_list(), whitespace=_whitespace_expr())
+    return "WITH " + silver_ctes() + "\n" + query
 
 
 def available() -> list[str]:

@@ -7,7 +7,7 @@ unparseable timestamp on a line that passed the filters) are left out.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,26 +19,44 @@ from strata.sources import drops
 PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-@dataclass(frozen=True)
 class SilverViews:
-    orders: DataFrame
-    customers: DataFrame
-    products: DataFrame
+    """Lazily built Silver views; each table's plan is built on first use."""
 
-    @property
+    def __init__(self, spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES):
+        self._spark, self._dir, self._rules = spark, drops_dir, rules
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return conform.clean_orders(drops.read_orders(self._spark, self._dir), self._rules.orders)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return conform.clean_customers(drops.read_customers(self._spark, self._dir), self._rules.customers)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return conform.clean_products(drops.read_products(self._spark, self._dir), self._rules.products)
+
+    @cached_property
     def fact(self) -> DataFrame:
         return conform.conform_fact(
             self.orders, self.customers, self.products, product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS
         )
 
+    @cached_property
+    def fact_with_match_flags(self) -> DataFrame:
+        return conform.conform_fact(
+            self.orders,
+            self.customers,
+            self.products,
+            product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS,
+            match_flags=True,
+        )
+
 
 def silver_views(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES) -> SilverViews:
     """Clean orders, customers and products of every batch under ``rules``."""
-    return SilverViews(
-        orders=conform.clean_orders(drops.read_orders(spark, drops_dir), rules.orders),
-        customers=conform.clean_customers(drops.read_customers(spark, drops_dir), rules.customers),
-        products=conform.clean_products(drops.read_products(spark, drops_dir), rules.products),
-    )
+    return SilverViews(spark, drops_dir, rules)
 
 
 def fact_orders_view(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

@@ -58,7 +58,7 @@ def read_raw(spark: SparkSession, drops_dir: str, spec: DropSpec) -> DataFrame:
 def read_tokens(df: DataFrame) -> DataFrame:
     """Apply CSV missing-value token reading to every data column of a drop."""
     return df.select(
-        *[null_if_token(F.col(c)).alias(c) if c not in POSITION_COLUMNS else F.col(c) for c in df.columns]
+        *[null_if_token(c).alias(c) if c not in POSITION_COLUMNS else F.col(c) for c in df.columns]
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from strata.plans import cleaning_reports, mart_reports
+from strata.plans import cleaning_reports, mart_reports, profile_reports, quality_reports
 from strata.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -16,6 +16,24 @@ PLANS = {
     "daily_sales_summary": mart_reports.daily_sales_summary,
     "customer_lifetime_value": mart_reports.customer_lifetime_value,
     "top_products": mart_reports.top_products,
+    "check_not_null_fact": quality_reports.check_not_null_fact,
+    "check_unique_fact_orders": quality_reports.check_unique_fact_orders,
+    "check_positive_quantity": quality_reports.check_positive_quantity,
+    "check_unique_dim_customers": quality_reports.check_unique_dim_customers,
+    "quality_gate_report": quality_reports.quality_gate_report,
+    "quality_gate_verdict": quality_reports.quality_gate_verdict,
+    "raw_null_profile": profile_reports.raw_null_profile,
+    "schema_drift_report": profile_reports.schema_drift_report,
+    "raw_duplicate_keys": profile_reports.raw_duplicate_keys,
+    "silver_batch_outcome": profile_reports.silver_batch_outcome,
+    "status_mix_per_batch": profile_reports.status_mix_per_batch,
+    "late_order_report": profile_reports.late_order_report,
+    "unmatched_fact_rows": profile_reports.unmatched_fact_rows,
+    "resent_order_audit": profile_reports.resent_order_audit,
+    "customer_attribute_changes": profile_reports.customer_attribute_changes,
+    "price_deviation_report": profile_reports.price_deviation_report,
+    "order_cleaning_accounting": profile_reports.order_cleaning_accounting,
+    "rejected_order_lines": profile_reports.rejected_order_lines,
 }
 
 
