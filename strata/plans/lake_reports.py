@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import accounting, marts
+from strata.operators import merges as merge_ops
 from strata.plans import batch_runs, bronze, gold, silver
+from strata.plans import merges as merge_jobs
 from strata.plans.cleaning_reports import DEFAULT_INGESTED_AT
 from strata.plans.silver_views import fact_orders_view
 from strata.rules import DEFAULT_RULES, RAW_TABLES, CustomerRules, OrderRules, ProductRules, SilverRules
@@ -68,10 +70,34 @@ def land_batch(spark: SparkSession, drops_dir: str) -> DataFrame:
 
 
 def _silver_lake(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES) -> Lake:
+    return _silver_lake_with_outcomes(spark, drops_dir, rules)[0]
+
+
+def _silver_lake_with_outcomes(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES):
     lake = new_lake(spark)
     bronze.land_drops(spark, drops_dir, lake, None, RAW_TABLES, DEFAULT_INGESTED_AT, fail_on_missing=False)
-    batch_runs.build_silver_from_bronze(spark, lake, None, rules)
-    return lake
+    outcomes = batch_runs.build_silver_from_bronze(spark, lake, None, rules)
+    return lake, outcomes
+
+
+def _merged(spark: SparkSession, drops_dir: str, spec: merge_ops.MergeSpec) -> DataFrame:
+    lake, outcomes = _silver_lake_with_outcomes(spark, drops_dir)
+    return merge_jobs.merge_all(spark, lake, spec, [o.batch_date for o in outcomes if not o.failed])
+
+
+def daily_sales_merge(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Build Silver, then merge every successful batch into the daily sales mart in date order."""
+    return _merged(spark, drops_dir, merge_ops.DAILY_SALES)
+
+
+def customer_value_merge(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Build Silver, then merge every successful batch into the customer value mart in date order."""
+    return _merged(spark, drops_dir, merge_ops.CUSTOMER_VALUE)
+
+
+def product_revenue_merge(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Build Silver, then merge every successful batch into the product revenue mart in date order."""
+    return _merged(spark, drops_dir, merge_ops.PRODUCT_REVENUE)
 
 
 def silver_batch_build(spark: SparkSession, drops_dir: str) -> DataFrame:
