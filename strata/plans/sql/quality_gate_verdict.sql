@@ -1,13 +1 @@
-SELECT batch_date, CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER) AS failed_checks,
-  count(*) FILTER (WHERE NOT passed) = 0 AS passed
-FROM (
-  SELECT batch_date, count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL) = 0 AS passed
-  FROM fact_orders GROUP BY batch_date
-  UNION ALL
-  SELECT batch_date, count(*) = count(DISTINCT coalesce(order_id, chr(0))) FROM fact_orders GROUP BY batch_date
-  UNION ALL
-  SELECT batch_date, count(*) FILTER (WHERE quantity <= 0) = 0 FROM fact_orders GROUP BY batch_date
-  UNION ALL
-  SELECT batch_date, count(*) = count(DISTINCT coalesce(customer_id, chr(0))) FROM clean_customers
-  WHERE batch_date IN (SELECT batch_date FROM fact_orders) GROUP BY batch_date
-) GROUP BY batch_date
+SELECT * FROM gate_verdicts

@@ -106,4 +106,49 @@ fact_orders AS (
 ),
 completed_fact AS (
   SELECT * FROM fact_orders WHERE status = 'COMPLETED'
+),
+gate_verdicts AS (
+  SELECT batch_date, CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER) AS failed_checks,
+    count(*) FILTER (WHERE NOT passed) = 0 AS passed
+  FROM (
+    SELECT batch_date, count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL) = 0 AS passed
+    FROM fact_orders GROUP BY batch_date
+    UNION ALL
+    SELECT batch_date, count(*) = count(DISTINCT coalesce(order_id, chr(0))) FROM fact_orders GROUP BY batch_date
+    UNION ALL
+    SELECT batch_date, count(*) FILTER (WHERE quantity <= 0) = 0 FROM fact_orders GROUP BY batch_date
+    UNION ALL
+    SELECT batch_date, count(*) = count(DISTINCT coalesce(customer_id, chr(0))) FROM clean_customers
+    WHERE batch_date IN (SELECT batch_date FROM fact_orders) GROUP BY batch_date
+  ) GROUP BY batch_date
+),
+mart_sizes AS (
+  SELECT 'daily_sales_summary' AS mart_name, count(*) AS rows FROM (
+    SELECT DISTINCT order_date, category FROM completed_fact WHERE order_date IS NOT NULL AND category IS NOT NULL)
+  UNION ALL
+  SELECT 'customer_lifetime_value', count(*) FROM (
+    SELECT DISTINCT customer_id, customer_name, city FROM completed_fact
+    WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND city IS NOT NULL)
+  UNION ALL
+  SELECT 'top_products', count(*) FROM (
+    SELECT DISTINCT product_id, product_name, category FROM completed_fact
+    WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL)
+),
+last_passing AS (
+  SELECT max(batch_date) AS through_batch FROM gate_verdicts WHERE passed
+),
+gated_fact AS (
+  SELECT * FROM completed_fact WHERE batch_date <= (SELECT through_batch FROM last_passing)
+),
+gated_mart_sizes AS (
+  SELECT 'daily_sales_summary' AS mart_name, count(*) AS rows FROM (
+    SELECT DISTINCT order_date, category FROM gated_fact WHERE order_date IS NOT NULL AND category IS NOT NULL)
+  UNION ALL
+  SELECT 'customer_lifetime_value', count(*) FROM (
+    SELECT DISTINCT customer_id, customer_name, city FROM gated_fact
+    WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND city IS NOT NULL)
+  UNION ALL
+  SELECT 'top_products', count(*) FROM (
+    SELECT DISTINCT product_id, product_name, category FROM gated_fact
+    WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL)
 )
