@@ -183,6 +183,10 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
     "lineSep": "\n",
 }
 
+# A quoted empty field is read as this marker and turned back into '' for
+# text columns, so that empty strings and nulls stay distinct.
+QUOTED_EMPTY = "\u0000"
+
 CSV_READ_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
@@ -190,7 +194,7 @@ CSV_READ_OPTIONS: dict[str, str] = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": QUOTED_EMPTY,
     "nullValue": "",
     "mode": "FAILFAST",
 }
@@ -208,4 +212,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an exported CSV back with the mart's column types."""
-    return spark.read.schema(_schema(schema)).options(**CSV_READ_OPTIONS).csv(path)
+    s = _schema(schema)
+    df = spark.read.schema(s).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in s.fields
+        ]
+    )
