@@ -135,24 +135,36 @@ def lookup(
 
 def conform_fact(
     orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
     product_broadcast_max_rows: int | None = None,
     match_flags: bool = False,
 ) -> DataFrame:
     """The Silver fact: clean orders enriched from the same batch's dimensions.
 
-    With ``match_flags`` two booleans, ``_customer_matched`` and
-    ``_product_matched``, tell whether each lookup found a dimension row.
+    Each dimension is unique per batch and key, so a lookup never changes the
+    number of rows.  A dimension passed as ``None`` is not joined and its
+    attributes are null: plans that do not use them skip that join (and its
+    shuffle) entirely.  With ``match_flags`` two booleans,
+    ``_customer_matched`` and ``_product_matched``, tell whether each lookup
+    found a dimension row.
     """
-    df = lookup(orders, customers, "customer_id", CUSTOMER_ATTRIBUTES, matched_flag="_customer_matched" if match_flags else None)
-    df = lookup(
-        df,
-        products,
-        "product_id",
-        PRODUCT_ATTRIBUTES,
-        broadcast_max_rows=product_broadcast_max_rows,
-        matched_flag="_product_matched" if match_flags else None,
-    )
+    df = orders
+    if customers is not None:
+        flag = "_customer_matched" if match_flags else None
+        df = lookup(df, customers, "customer_id", CUSTOMER_ATTRIBUTES, matched_flag=flag)
+    else:
+        df = df.withColumns({c: F.lit(None).cast("string") for c in CUSTOMER_ATTRIBUTES})
+    if products is not None:
+        df = lookup(
+            df,
+            products,
+            "product_id",
+            PRODUCT_ATTRIBUTES,
+            broadcast_max_rows=product_broadcast_max_rows,
+            matched_flag="_product_matched" if match_flags else None,
+        )
+    else:
+        df = df.withColumns({c: F.lit(None).cast("string") for c in PRODUCT_ATTRIBUTES})
     flags = ["_customer_matched", "_product_matched"] if match_flags else []
     return df.select(*FACT_COLUMNS, *flags)

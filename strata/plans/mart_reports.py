@@ -5,31 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import marts
-from strata.plans.silver_views import fact_orders_view
+from strata.plans.silver_views import silver_views
+
+# Each mart joins only the dimension whose attributes it groups on.
+
+
+def _product_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
+    return silver_views(spark, drops_dir).fact_with(customers=False)
+
+
+def _customer_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
+    return silver_views(spark, drops_dir).fact_with(products=False)
 
 
 def daily_sales_summary(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return marts.daily_sales_summary(fact_orders_view(spark, drops_dir))
+    return marts.daily_sales_summary(_product_fact(spark, drops_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return marts.customer_lifetime_value(fact_orders_view(spark, drops_dir))
+    return marts.customer_lifetime_value(_customer_fact(spark, drops_dir))
 
 
 def top_products(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return marts.top_products(fact_orders_view(spark, drops_dir))
+    return marts.top_products(_product_fact(spark, drops_dir))
 
 
 def approx_daily_distinct_orders(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Daily sales summary with the distinct order count estimated from sketches."""
-    return marts.daily_sales_summary(fact_orders_view(spark, drops_dir), approximate=True)
+    return marts.daily_sales_summary(_product_fact(spark, drops_dir), approximate=True)
 
 
 def approx_customer_order_counts(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Customer lifetime value with the distinct order count estimated from sketches."""
-    return marts.customer_lifetime_value(fact_orders_view(spark, drops_dir), approximate=True)
+    return marts.customer_lifetime_value(_customer_fact(spark, drops_dir), approximate=True)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, drops_dir: str) -> DataFrame:
-    """Estimated distinct buying customers per order day."""
-    return marts.distinct_customers_per_day(fact_orders_view(spark, drops_dir))
+    """Estimated distinct buying customers per order day (customer ids come from the orders)."""
+    return marts.distinct_customers_per_day(silver_views(spark, drops_dir).fact_with(customers=False, products=False))

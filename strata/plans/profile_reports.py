@@ -66,7 +66,7 @@ def silver_batch_outcome(spark: SparkSession, drops_dir: str, rules: SilverRules
 
 
 def status_mix_per_batch(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return profiles.status_mix(silver_views(spark, drops_dir).fact)
+    return profiles.status_mix(silver_views(spark, drops_dir).fact_with(customers=False, products=False))
 
 
 def late_order_report(spark: SparkSession, drops_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def unmatched_fact_rows(spark: SparkSession, drops_dir: str) -> DataFrame:
 
 
 def resent_order_audit(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return profiles.resent_orders(silver_views(spark, drops_dir).fact)
+    return profiles.resent_orders(silver_views(spark, drops_dir).fact_with(customers=False, products=False))
 
 
 def customer_attribute_changes(spark: SparkSession, drops_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def customer_attribute_changes(spark: SparkSession, drops_dir: str) -> DataFrame
 
 def price_deviation_report(spark: SparkSession, drops_dir: str) -> DataFrame:
     views = silver_views(spark, drops_dir)
-    return profiles.price_deviation(views.fact, views.products)
+    return profiles.price_deviation(views.fact_with(customers=False, products=False), views.products)
 
 
 def order_cleaning_accounting(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

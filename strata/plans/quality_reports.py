@@ -9,18 +9,23 @@ from strata.operators import quality
 from strata.plans.silver_views import silver_views
 
 
+def _bare_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """The fact's own columns; the checks use no dimension attribute, so no lookup is joined."""
+    return silver_views(spark, drops_dir).fact_with(customers=False, products=False)
+
+
 def check_not_null_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return quality.check_not_null(silver_views(spark, drops_dir).fact).select(
+    return quality.check_not_null(_bare_fact(spark, drops_dir)).select(
         "batch_date", "null_order_id", "null_customer_id", "null_product_id", "first_failing", "passed"
     )
 
 
 def check_unique_fact_orders(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return quality.check_unique(silver_views(spark, drops_dir).fact, "order_id")
+    return quality.check_unique(_bare_fact(spark, drops_dir), "order_id")
 
 
 def check_positive_quantity(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return quality.check_positive(silver_views(spark, drops_dir).fact, "quantity")
+    return quality.check_positive(_bare_fact(spark, drops_dir), "quantity")
 
 
 def check_unique_dim_customers(spark: SparkSession, drops_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def check_unique_dim_customers(spark: SparkSession, drops_dir: str) -> DataFrame
 
 def quality_gate_report(spark: SparkSession, drops_dir: str) -> DataFrame:
     views = silver_views(spark, drops_dir)
-    return quality.gate_report(views.fact, views.customers)
+    return quality.gate_report(views.fact_with(customers=False, products=False), views.customers)
 
 
 def quality_gate_verdict(spark: SparkSession, drops_dir: str) -> DataFrame:

@@ -43,6 +43,15 @@ class SilverViews:
             self.orders, self.customers, self.products, product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS
         )
 
+    def fact_with(self, customers: bool = True, products: bool = True) -> DataFrame:
+        """The fact with only the lookups a plan uses; unused attributes are null."""
+        return conform.conform_fact(
+            self.orders,
+            self.customers if customers else None,
+            self.products if products else None,
+            product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS,
+        )
+
     @cached_property
     def fact_with_match_flags(self) -> DataFrame:
         return conform.conform_fact(
