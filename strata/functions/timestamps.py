@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def _part(c: Column, group: int) -> Column:
-    return F.regexp_extract(c, TIMESTAMP_PATTERN, group).cast("int")
+# Positions (1-based start, length) of year, month, day, hour, minute, second
+# in text that matched TIMESTAMP_PATTERN.
+_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+
+
+def _part(c: Column, field: int) -> Column:
+    start, length = _FIELDS[field]
+    return F.substring(c, start, length).cast("int")
 
 
 def try_parse_timestamp_ntz(col: Column | str) -> Column:
@@ -22,7 +28,7 @@ def try_parse_timestamp_ntz(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(
         c.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(_part(c, 1), _part(c, 2), _part(c, 3), _part(c, 4), _part(c, 5), _part(c, 6)),
+        F.try_make_timestamp_ntz(*[_part(c, i) for i in range(6)]),
     )
 
 

@@ -50,9 +50,24 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in POSITION_COLUMNS]
 
 
+def spread_narrow_scan(df: DataFrame, columns: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group is read by a single
+    task, which then also runs all per-row parsing.  Only then are its rows
+    hash-distributed on their positions; a large input, already split into at
+    least as many partitions as there are cores, is returned untouched, so
+    this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns)
+
+
 def read_raw(spark: SparkSession, drops_dir: str, spec: DropSpec) -> DataFrame:
     """Read a stored raw drop table exactly as stored (text, tokens not yet read)."""
-    return spark.read.parquet(f"{drops_dir.rstrip('/')}/{spec.stored_name}.parquet")
+    return spread_narrow_scan(spark.read.parquet(f"{drops_dir.rstrip('/')}/{spec.stored_name}.parquet"))
 
 
 def read_tokens(df: DataFrame) -> DataFrame:

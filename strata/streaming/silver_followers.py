@@ -65,12 +65,12 @@ class GateFollower:
             seen |= {r["batch_date"] for r in self.sink.table.row_counts().collect()}
         return seen
 
-    def _judged(self) -> set[str]:
+    def _gated_batches(self) -> set[str]:
         if not self.verdicts.exists():
             return set()
         return {r["batch_date"] for r in self.verdicts.read(VERDICT_SCHEMA).select("batch_date").collect()}
 
-    def _judge(self, batches: list[str]) -> None:
+    def _gate_batches(self, batches: list[str]) -> None:
         """Gate every given batch in one aggregation and record one verdict per batch."""
         failed = self.sink.failed_batches()
         for b in batches:
@@ -93,15 +93,15 @@ class GateFollower:
     def __call__(self, batches: list[str]) -> None:
         seen = self._seen() | set(batches)
         latest = max(seen)
-        done = self._judged()
+        done = self._gated_batches()
         complete = sorted(b for b in seen if b < latest and b not in done)
         if complete:
-            self._judge(complete)
+            self._gate_batches(complete)
 
     def finish(self) -> None:
         """The stream has ended: every batch seen is complete."""
-        done = self._judged()
-        self._judge(sorted(b for b in self._seen() if b not in done))
+        done = self._gated_batches()
+        self._gate_batches(sorted(b for b in self._seen() if b not in done))
 
     def verdict_table(self) -> DataFrame:
         return self.verdicts.read(VERDICT_SCHEMA).select("batch_date", "failed_checks", "passed")
