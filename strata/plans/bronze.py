@@ -83,7 +83,8 @@ def land_table(
         raise MissingDropError(f"no {table} drop for batch(es) {', '.join(missing)}")
     for b in missing:
         log.error("ingest failed: no %s drop for batch_date=%s", table, b)
-    lake.bronze(table).replace_partitions(to_bronze(drop, ingested_at))
+    # Drop files are laid out by day already: the landing stays a narrow, shuffle-free job.
+    lake.bronze(table).replace_partitions(to_bronze(drop, ingested_at), rebalance=False)
     counts = lake.bronze(table).row_counts().where(F.col("_batch_date").isin(*present)).collect()
     for r in sorted(counts):
         log.info("bronze table=%s batch_date=%s rows=%d", table, r["_batch_date"], r["rows"])

@@ -80,28 +80,48 @@ class MartMerger:
     # -- merging ---------------------------------------------------------------
     def merge_batch(self, batch: str, fact_batch: DataFrame | None = None) -> int:
         """Merge one Silver batch (read from the lake unless given) and return the new version."""
+        return self.merge_batches([batch], fact_batch)
+
+    def merge_batches(self, batches: Sequence[str], fact: DataFrame | None = None) -> int:
+        """Merge several Silver batches in one pass and return the new mart version.
+
+        Each batch's contribution replaces its earlier one; only the mart keys
+        the batches touch, before or now, are recomputed.  The fact rows are
+        read from the lake unless given (rows of other batches are ignored).
+        """
         spec = self.spec
         keys = list(spec.keys)
-        if fact_batch is None:
-            fact_batch = self.lake.silver(FACT).read_partition(batch, conform.FACT_SCHEMA)
-        new = merges.contribution(fact_batch.where(F.col("batch_date") == F.lit(batch)), spec)
+        batches = sorted(set(batches))
+        in_scope = F.col("batch_date").isin(*batches)
+        if fact is None and len(batches) == 1:
+            fact = self.lake.silver(FACT).read_partition(batches[0], conform.FACT_SCHEMA)
+        elif fact is None:
+            fact = self.lake.silver(FACT).read(conform.FACT_SCHEMA)
+        new = merges.contribution(fact.where(in_scope), spec)
         versions = self.merged_versions()
+        again = [b for b in batches if b in versions]
         previous = None
-        if batch in versions:
-            # The keys this batch touched before, saved before its partition is replaced.
+        if again:
+            # Keys these batches touched before, saved before their partitions are replaced.
             previous = (
-                self._contributions()
-                .where(F.col("batch_date") == F.lit(batch))
-                .select(*keys)
-                .checkpoint(eager=True)
+                self._contributions().where(F.col("batch_date").isin(*again)).select(*keys).checkpoint(eager=True)
             )
-        # Replace this batch's contribution; an empty one still replaces the old.
-        written = Observation(f"contribution_{spec.mart}_{batch}")
-        self.contrib.replace_partitions(new.sortWithinPartitions(*keys).observe(written, F.count(F.lit(1)).alias("n")))
+        written = Observation(f"contribution_{spec.mart}_{batches[0]}_{len(batches)}")
+        self.contrib.replace_partitions(
+            new.sortWithinPartitions(*keys).observe(written, F.count(F.lit(1)).alias("n"))
+        )
         rows = written.get["n"]
-        if rows == 0:
-            self.contrib.replace_partitions(new.limit(0), empty_batches=[batch])
-        affected = self._contributions().where(F.col("batch_date") == F.lit(batch)).select(*keys)
+        # Batches without any contribution row still replace their partition, empty.
+        if not rows:
+            present: set[str] = set()
+        elif len(batches) == 1:
+            present = set(batches)
+        else:
+            present = {r["batch_date"] for r in self.contrib.row_counts().where(in_scope).collect()}
+        empty = [b for b in batches if b not in present]
+        if empty:
+            self.contrib.replace_partitions(new.limit(0), empty_batches=empty)
+        affected = self._contributions().where(in_scope).select(*keys)
         if previous is not None:
             affected = affected.unionByName(previous)
         affected = affected.distinct()
@@ -117,9 +137,10 @@ class MartMerger:
         merged = merges.upsert(self.read_mart(), recomputed, affected, keys)
         version = (max(versions.values()) + 1) if versions else 0
         merged.write.mode("overwrite").parquet(self.slot_path(version))
-        self.log_table.replace_partitions(self.spark.createDataFrame([(version, batch)], LOG_SCHEMA))
-        versions[batch] = version
-        log.info("merged batch_date=%s into %s as version %d", batch, spec.mart, version)
+        self.log_table.replace_partitions(self.spark.createDataFrame([(version, b) for b in batches], LOG_SCHEMA))
+        for b in batches:
+            versions[b] = version
+        log.info("merged batch_date(s) %s into %s as version %d", ", ".join(batches), spec.mart, version)
         return version
 
 

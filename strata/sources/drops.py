@@ -50,13 +50,14 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in POSITION_COLUMNS]
 
 
-def spread_narrow_scan(df: DataFrame, columns: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
+def spread_narrow_scan(df: DataFrame, columns: tuple[str, ...] = ("batch_date",)) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A small table stored as one file with one row group is read by a single
     task, which then also runs all per-row parsing.  Only then are its rows
-    hash-distributed on their positions; a large input, already split into at
-    least as many partitions as there are cores, is returned untouched, so
+    hash-distributed by batch (each batch stays whole, so a later write per
+    batch still makes one file per batch); a large input, already split into
+    at least as many partitions as there are cores, is returned untouched, so
     this never adds a shuffle at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism

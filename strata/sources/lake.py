@@ -63,12 +63,20 @@ class Table:
         return f"{self.path}/{self.partition_col}={batch}"
 
     # -- writing ---------------------------------------------------------------
-    def replace_partitions(self, df: DataFrame, empty_batches: Iterable[str] = ()) -> None:
+    def replace_partitions(self, df: DataFrame, empty_batches: Iterable[str] = (), rebalance: bool = True) -> None:
         """Replace the partitions of every batch present in ``df``, leaving all others.
 
         ``empty_batches`` are batches whose new content is known to be empty:
         each is replaced by an empty partition with the table's schema.
+
+        With ``rebalance`` the rows are first redistributed by batch with
+        Spark's rebalance hint: adaptive execution then sizes the output
+        files and splits a batch that holds much of the data, instead of every
+        upstream shuffle task writing a small file into every batch.  Inputs
+        already laid out by batch (raw drop files) are written without it.
         """
+        if rebalance:
+            df = df.hint("rebalance", self.partition_col)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -4,9 +4,9 @@ Both are driven by :class:`strata.streaming.orders.CleanOrdersSink`: after a
 micro-batch rewrote some batch partitions, they rebuild those batches' fact
 rows (joined to the same batch's dimensions, read as tables) and
 
-* :class:`DailySalesFollower` re-merges each changed batch into the daily
-  sales mart, replacing that batch's earlier contribution, so only the mart
-  keys it touches are recomputed;
+* :class:`DailySalesFollower` re-merges the batches a micro-batch changed
+  into the daily sales mart, replacing their earlier contributions, so only
+  the mart keys they touch are recomputed;
 * :class:`GateFollower` runs the quality gate once per batch, when the batch
   is complete: a later batch date has appeared, or the stream has ended.
 """
@@ -28,12 +28,6 @@ log = logging.getLogger(__name__)
 VERDICT_SCHEMA = "failed_checks int, passed boolean, batch_date string"
 
 
-def batch_fact(sink: CleanOrdersSink, customers: DataFrame, products: DataFrame, batch: str) -> DataFrame:
-    """The Silver fact of one batch from the streaming clean orders and the batch's dimensions."""
-    same = F.col("batch_date") == F.lit(batch)
-    return conform.conform_fact(sink.clean_orders().where(same), customers.where(same), products.where(same))
-
-
 def batches_fact(sink: CleanOrdersSink, customers: DataFrame, products: DataFrame, batches: list[str]) -> DataFrame:
     """The Silver fact of several batches at once."""
     keep = F.col("batch_date").isin(*batches)
@@ -46,8 +40,9 @@ class DailySalesFollower:
         self.merger = MartMerger(sink.lake, merges.DAILY_SALES)
 
     def __call__(self, batches: list[str]) -> None:
-        for b in sorted(batches):
-            self.merger.merge_batch(b, batch_fact(self.sink, self.customers, self.products, b))
+        """Re-merge every batch the micro-batch touched, in one pass."""
+        if batches:
+            self.merger.merge_batches(batches, batches_fact(self.sink, self.customers, self.products, batches))
 
     def mart(self) -> DataFrame:
         return self.merger.read_mart()
