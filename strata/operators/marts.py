@@ -48,21 +48,18 @@ def distinct_orders(approximate: bool, col: str = "order_id") -> Column:
     return F.count_distinct(col)
 
 
-def daily_sales_summary(fact: DataFrame, approximate: bool = False) -> DataFrame:
+def daily_sales_summary(fact: DataFrame, approximate: bool = False, sort: bool = True) -> DataFrame:
     """Completed revenue, distinct orders and units per order day and category, sorted by both."""
     orders_name = "approx_orders" if approximate else "total_orders"
-    return (
-        grouped(fact, DAILY_SALES_KEYS)
-        .agg(
-            exact_sum("line_total").alias("total_revenue"),
-            distinct_orders(approximate).alias(orders_name),
-            units_sum().alias("total_units"),
-        )
-        .orderBy(*DAILY_SALES_KEYS)
+    out = grouped(fact, DAILY_SALES_KEYS).agg(
+        exact_sum("line_total").alias("total_revenue"),
+        distinct_orders(approximate).alias(orders_name),
+        units_sum().alias("total_units"),
     )
+    return out.orderBy(*DAILY_SALES_KEYS) if sort else out
 
 
-def customer_lifetime_value(fact: DataFrame, approximate: bool = False) -> DataFrame:
+def customer_lifetime_value(fact: DataFrame, approximate: bool = False, sort: bool = True) -> DataFrame:
     """Completed lifetime revenue, distinct orders, first and last order day per customer identity.
 
     Dates are compared as ``date`` values so the aggregate keeps a fixed-width
@@ -70,25 +67,21 @@ def customer_lifetime_value(fact: DataFrame, approximate: bool = False) -> DataF
     """
     orders_name = "approx_orders" if approximate else "total_orders"
     day = F.to_date("order_date")
-    return (
-        grouped(fact, CUSTOMER_KEYS)
-        .agg(
-            exact_sum("line_total").alias("lifetime_revenue"),
-            distinct_orders(approximate).alias(orders_name),
-            F.min(day).cast("string").alias("first_order_date"),
-            F.max(day).cast("string").alias("last_order_date"),
-        )
-        .orderBy(F.desc("lifetime_revenue"), *CUSTOMER_KEYS)
+    out = grouped(fact, CUSTOMER_KEYS).agg(
+        exact_sum("line_total").alias("lifetime_revenue"),
+        distinct_orders(approximate).alias(orders_name),
+        F.min(day).cast("string").alias("first_order_date"),
+        F.max(day).cast("string").alias("last_order_date"),
     )
+    return out.orderBy(F.desc("lifetime_revenue"), *CUSTOMER_KEYS) if sort else out
 
 
-def top_products(fact: DataFrame) -> DataFrame:
+def top_products(fact: DataFrame, sort: bool = True) -> DataFrame:
     """Completed revenue and units per product identity, every product, highest revenue first."""
-    return (
-        grouped(fact, PRODUCT_KEYS)
-        .agg(exact_sum("line_total").alias("total_revenue"), units_sum().alias("total_units_sold"))
-        .orderBy(F.desc("total_revenue"), *PRODUCT_KEYS)
+    out = grouped(fact, PRODUCT_KEYS).agg(
+        exact_sum("line_total").alias("total_revenue"), units_sum().alias("total_units_sold")
     )
+    return out.orderBy(F.desc("total_revenue"), *PRODUCT_KEYS) if sort else out
 
 
 def distinct_customers_per_day(fact: DataFrame) -> DataFrame:

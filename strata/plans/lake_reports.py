@@ -188,7 +188,7 @@ def mart_csv_export(spark: SparkSession, drops_dir: str) -> DataFrame:
     fact = fact_orders_view(spark, drops_dir)
     frames = []
     for name, builder in marts.MART_BUILDERS.items():
-        lake.write_mart(name, builder(fact), gold.mart_order(name))
+        lake.write_mart(name, builder(fact, sort=False), gold.mart_order(name))
         back = read_csv_export(spark, lake.gold_path(name, "csv"), MART_SCHEMAS[name])
         keys = marts.MART_KEYS[name]
         types = dict(back.dtypes)
