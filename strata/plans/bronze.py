@@ -114,9 +114,20 @@ def land_drops(
     return run_concurrently([lambda s=s: one(s) for s in tables])
 
 
+def bronze_schema(table: str) -> str:
+    """The Bronze schema of a configured raw table: its data columns as text, position and lineage."""
+    spec = drops.BY_SHORT_NAME[table]
+    data = ", ".join(f"{c} string" for c in spec.data_columns)
+    return f"{data}, line_no bigint, _source_file string, _ingested_at string"
+
+
 def read_bronze(lake: Lake, table: str) -> DataFrame:
-    """A Bronze table in the layout of a raw drop (batch_date, source_file, line_no)."""
-    df = lake.bronze(table).read()
+    """A configured Bronze table in the layout of a raw drop (batch_date, source_file, line_no).
+
+    Read with the table's known schema: no footer scan is needed, and a column
+    absent from older partitions reads as null.
+    """
+    df = lake.bronze(table).read(bronze_schema(table))
     data = [c for c in df.columns if c not in (*LINEAGE_COLUMNS, "line_no")]
     return df.select(
         *data,

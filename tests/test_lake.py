@@ -134,3 +134,25 @@ def test_gold_refresh_covers_all_history_whatever_the_trigger(spark, small_dir):
     late = gold.refresh_gold(lake, trigger_batch="2026-08-28")
     assert early == late
     assert drops.read_raw(spark, small_dir, drops.ORDER_DROPS).count() > 0
+
+
+def test_mart_csv_export_reads_back_equal_to_the_marts(spark, small_dir):
+    from strata.operators import marts
+    from strata.plans.lake_reports import mart_csv_export
+    from strata.plans.silver_views import fact_orders_view
+
+    def text(v):
+        if v is None:
+            return ""
+        return f"{v:.4f}" if isinstance(v, float) else str(v)
+
+    fact = fact_orders_view(spark, small_dir)
+    expected = set()
+    for name, builder in marts.MART_BUILDERS.items():
+        keys = marts.MART_KEYS[name]
+        for r in builder(fact).collect():
+            d = r.asDict()
+            values = [c for c in d if c not in keys]
+            expected.add((name, "|".join(text(d[k]) for k in keys), "|".join(text(d[v]) for v in values)))
+    got = {tuple(r) for r in mart_csv_export(spark, small_dir).collect()}
+    assert got == expected
