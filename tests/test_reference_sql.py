@@ -43,3 +43,18 @@ def test_plan_matches_reference_sql(spark, data_root, name, folder):
     drops_dir = str(data_root / folder)
     n = assert_same_rows(PLANS[name](spark, drops_dir), drops_dir, reference_sql(name))
     assert n > 0
+
+
+def test_replay_under_changed_rules_matches_sql_with_the_same_rules(spark, data_root):
+    from strata.plans import lake_reports
+
+    drops_dir = str(data_root / "sf0.001")
+    replayed = lake_reports.silver_replay_with_rules(
+        spark, drops_dir, allowed_statuses=("COMPLETED",), min_quantity=2.0
+    )
+    sql = reference_sql("fact_orders")
+    assert sql.count("WHERE quantity >= 1") == 1 and sql.count("IN ('COMPLETED', 'CANCELLED')") == 1
+    sql = sql.replace("WHERE quantity >= 1", "WHERE quantity >= 2").replace(
+        "IN ('COMPLETED', 'CANCELLED')", "IN ('COMPLETED')"
+    )
+    assert assert_same_rows(replayed, drops_dir, sql) > 0
