@@ -156,3 +156,33 @@ def test_mart_csv_export_reads_back_equal_to_the_marts(spark, small_dir):
             expected.add((name, "|".join(text(d[k]) for k in keys), "|".join(text(d[v]) for v in values)))
     got = {tuple(r) for r in mart_csv_export(spark, small_dir).collect()}
     assert got == expected
+
+
+def _partition_files(root: str) -> dict[str, bytes]:
+    import hashlib
+    from pathlib import Path
+
+    base = Path(root.replace("file:", ""))
+    return {
+        str(p.relative_to(base)): hashlib.sha256(p.read_bytes()).digest()
+        for p in base.rglob("*.parquet")
+    }
+
+
+def test_rerun_leaves_other_batches_byte_for_byte_unchanged(spark, small_dir):
+    lake = Lake(spark, new_run_dir(spark, "rerun"))
+    bronze.land_drops(spark, small_dir, lake, None, fail_on_missing=False, ingested_at="2026-01-01T00:00:00+00:00")
+    batch_runs.build_silver_from_bronze(spark, lake, None)
+    before = {t: _partition_files(lake.silver(t).path) for t in (silver.FACT, silver.DIM_CUSTOMERS)}
+    before["bronze"] = _partition_files(lake.bronze("orders").path)
+    rerun = "2026-05-03"
+    bronze.land_drops(spark, small_dir, lake, [rerun], ingested_at="2026-01-02T00:00:00+00:00")
+    batch_runs.build_silver_from_bronze(spark, lake, [rerun])
+    after = {t: _partition_files(lake.silver(t).path) for t in (silver.FACT, silver.DIM_CUSTOMERS)}
+    after["bronze"] = _partition_files(lake.bronze("orders").path)
+    for table in before:
+        others_before = {k: v for k, v in before[table].items() if rerun not in k}
+        others_after = {k: v for k, v in after[table].items() if rerun not in k}
+        assert others_before == others_after, table
+        assert any(rerun in k for k in after[table]), table
+    assert lake.bronze("orders").read().where(F.col("_batch_date") == rerun).select("_ingested_at").distinct().collect()[0][0] == "2026-01-02T00:00:00+00:00"
