@@ -186,3 +186,22 @@ def test_rerun_leaves_other_batches_byte_for_byte_unchanged(spark, small_dir):
         assert others_before == others_after, table
         assert any(rerun in k for k in after[table]), table
     assert lake.bronze("orders").read().where(F.col("_batch_date") == rerun).select("_ingested_at").distinct().collect()[0][0] == "2026-01-02T00:00:00+00:00"
+
+
+def test_land_batch_reports_a_missing_drop_as_a_failed_ingest(spark):
+    from strata.plans.lake_reports import land_batch
+
+    folder = new_run_dir(spark, "drops")
+    # Made-up drops: 2026-08-02 has orders and products but no customer drop.
+    o, c, p = small_inputs(spark, [order("O1", batch="2026-08-01"), order("O2", batch="2026-08-02")])
+    o.write.parquet(f"{folder}/order_drops.parquet")
+    c.where(F.col("batch_date") == "2026-08-01").write.parquet(f"{folder}/customer_drops.parquet")
+    p.write.parquet(f"{folder}/product_drops.parquet")
+    got = {(r.table_name, r.batch_date): r.rows_landed for r in land_batch(spark, folder).collect()}
+    assert got == {
+        ("orders", "2026-08-01"): 1,
+        ("orders", "2026-08-02"): 1,
+        ("customers", "2026-08-01"): 1,
+        ("products", "2026-08-01"): 1,
+        ("products", "2026-08-02"): 1,
+    }
