@@ -205,3 +205,13 @@ def test_land_batch_reports_a_missing_drop_as_a_failed_ingest(spark):
         ("products", "2026-08-01"): 1,
         ("products", "2026-08-02"): 1,
     }
+
+
+def test_reading_a_failed_batch_raises_instead_of_returning_nothing(spark, small_dir):
+    from strata.plans.lake_reports import partition_read
+    from strata.plans.profile_reports import silver_batch_outcome
+
+    failed = [r.batch_date for r in silver_batch_outcome(spark, small_dir).where("failed").collect()]
+    assert failed
+    with pytest.raises(PartitionNotFoundError, match=failed[0]):
+        partition_read(spark, small_dir, failed[0]).collect()
