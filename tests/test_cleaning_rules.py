@@ -240,3 +240,12 @@ def test_replayed_rules_change_the_fact(spark):
     df = orders_df(spark, [order("O1", "1"), order("O2", "2", line=3)])
     rules = OrderRules(min_quantity=2)
     assert [r.order_id for r in conform.clean_orders(df, rules).collect()] == ["O2"]
+
+
+def test_timestamp_step_raises_in_strict_mode(spark, small_dir):
+    from strata.plans import cleaning_reports
+
+    lenient = cleaning_reports.parse_order_timestamps(spark, small_dir)
+    assert lenient.count() > 0
+    with pytest.raises(Exception, match="unparseable order_ts"):
+        cleaning_reports.parse_order_timestamps(spark, small_dir, strict=True).collect()
