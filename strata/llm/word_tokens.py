@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.llm.text_arrays import utf8
+from strata.llm.text_arrays import blocks, utf8
 
 # Words remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 700_000
@@ -121,3 +125,20 @@ def worker_encoder(vocabulary: bytes) -> WordTokens:
     if key not in _encoders:
         _encoders[key] = WordTokens(vocabulary)
     return _encoders[key]
+
+
+def token_counts(documents: DataFrame, vocabulary: bytes, text_col: str = "text", id_col: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``n_tokens`` (0 for a null), ``content`` (a hash of the lower-cased text) and the columns to keep."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    own = [*keep, "doc_id", "content"]
+    rows = documents.select(*keep, F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.lower(text_col)).alias("content"), F.col(text_col).alias("_text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(shared.value)
+        for batch in batches:
+            for a, b in blocks(utf8(batch.column("_text"))[1], 4 << 20):
+                part = batch.slice(a, b - a)
+                yield pa.record_batch([*(part.column(c) for c in own), pa.array(encoder.lengths(part.column("_text")))], names=[*own, "n_tokens"])
+
+    fields = [T.StructField(f.name, f.dataType) for f in rows.select(*own).schema]
+    return rows.mapInArrow(count, T.StructType([*fields, T.StructField("n_tokens", T.LongType())]))
