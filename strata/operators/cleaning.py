@@ -112,14 +112,6 @@ def keep_first(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_in_file_order_flag(df: DataFrame, keys: Sequence[str], batch_col: str = BATCH) -> DataFrame:
-    """Add ``_is_first``: whether the row is the first of its batch and key in file order."""
-    part = [batch_col, *keys]
-    ties = [c for c in df.columns if c not in part and c not in FILE_ORDER]
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in [*FILE_ORDER, *ties]])
-    return df.withColumn("_is_first", F.row_number().over(w) == 1)
-
-
 def bad_timestamp_batches(filtered_orders: DataFrame, column: str = "order_ts", batch_col: str = BATCH) -> DataFrame:
     """Batches holding a non-null, unparseable timestamp among the given (already filtered) lines.
 

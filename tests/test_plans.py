@@ -52,8 +52,7 @@ def test_completed_filter_reaches_the_silver_scan(spark, small_dir):
 
 
 def test_keep_first_is_one_exchange_with_map_side_limit(spark, small_dir):
-    # A large input is split into many partitions and is not spread; read it unspread here.
-    raw = spark.read.parquet(f"{small_dir}/{drops.ORDER_DROPS.stored_name}.parquet")
+    raw = drops.read_raw(spark, small_dir, drops.ORDER_DROPS)
     text = plan_text(cleaning.keep_first(raw, ["order_id"]))
     assert text.count("WindowGroupLimit") == 2
     assert text.count("Exchange hashpartitioning(batch_date") == 1
