@@ -4,7 +4,7 @@ A batch's *contribution* to a mart holds what that batch adds to each mart
 key.  For marts with a distinct order count the contribution keeps one row
 per key and order id, so recombining contributions of several batches still
 counts an order seen in two batches once.  Money and units are kept as
-fixed-scale decimals, so recombined sums are exact.  Recomputing a key from
+partial sums, so recombined sums are exact.  Recomputing a key from
 all its contributions gives exactly the full-rebuild value.
 """
 
@@ -16,11 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import DEFAULT_PRECISION, DEFAULT_SCALE
+from strata.functions.money import parts_again, parts_total, summed_parts
 from strata.operators.marts import CUSTOMER_KEYS, DAILY_SALES_KEYS, PRODUCT_KEYS, completed
 
-DEC = f"decimal({DEFAULT_PRECISION},{DEFAULT_SCALE})"
-
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -55,8 +53,8 @@ def contribution(fact: DataFrame, spec: MergeSpec, batch_col: str = "batch_date"
         .dropna(how="any", subset=list(spec.keys))
         .groupBy(*grain)
         .agg(
-            F.sum(F.col("line_total").cast(DEC)).alias("revenue"),
-            F.sum(F.col("quantity").cast(DEC)).alias("units"),
+            summed_parts("line_total").alias("revenue"),
+            summed_parts("quantity").alias("units"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
         )
@@ -65,8 +63,8 @@ def contribution(fact: DataFrame, spec: MergeSpec, batch_col: str = "batch_date"
 
 def recompute(contributions: DataFrame, spec: MergeSpec) -> DataFrame:
     """Mart rows for every key present in ``contributions`` (all batches of those keys)."""
-    revenue = F.coalesce(F.round(F.sum("revenue"), 4).cast("double"), F.lit(0.0))
-    units = F.coalesce(F.sum("units").cast("double"), F.lit(0.0))
+    revenue = parts_total(parts_again("revenue"))
+    units = parts_total(parts_again("units"), round_to=None)
     orders = F.count_distinct("order_id") if spec.per_order else None
     if spec.mart == DAILY_SALES.mart:
         aggs: list[Column] = [revenue.alias("total_revenue"), orders.alias("total_orders"), units.alias("total_units")]

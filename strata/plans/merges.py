@@ -4,6 +4,8 @@ State kept under ``<root>/merge/<mart>/``:
 
 * ``contributions/batch_date=<d>/`` - what batch ``d`` adds, sorted by key so
   that a key-filtered scan skips most row groups;
+* ``replaced/batch_date=<d>/`` - the keys of contributions of ``d`` that a
+  merge is replacing, kept until that merge is logged;
 * ``slot=0`` and ``slot=1`` - two mart copies; version ``v`` is written to
   slot ``v % 2``, so the current version is never the one being overwritten;
 * ``log/batch_date=<d>/`` - one row per merged batch with the mart version it
@@ -21,7 +23,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import conform, merges
@@ -31,9 +33,6 @@ from strata.sources.lake import Lake, Table
 log = logging.getLogger(__name__)
 
 LOG_SCHEMA = "version bigint, batch_date string"
-# Largest number of affected keys listed in a filter that Parquet can use to
-# skip row groups; beyond it the keys are matched with a semi-join.
-PUSHDOWN_KEYS_MAX = 2_000
 
 
 class MartMerger:
@@ -43,6 +42,7 @@ class MartMerger:
         self.lake, self.spec, self.spark = lake, spec, lake.spark
         base = f"{lake.root}/merge/{spec.mart}"
         self.contrib = Table(self.spark, f"{base}/contributions", "batch_date")
+        self.replaced = Table(self.spark, f"{base}/replaced", "batch_date")
         self.log_table = Table(self.spark, f"{base}/log", "batch_date")
         self.base = base
         empty_fact = self.spark.createDataFrame([], conform.FACT_SCHEMA)
@@ -102,22 +102,15 @@ class MartMerger:
         again = [b for b in batches if b in versions]
         previous = None
         if again:
-            # Keys these batches touched before, saved before their partitions are replaced.
-            previous = (
-                self._contributions().where(F.col("batch_date").isin(*again)).select(*keys).checkpoint(eager=True)
-            )
-        written = Observation(f"contribution_{spec.mart}_{batches[0]}_{len(batches)}")
-        self.contrib.replace_partitions(
-            new.sortWithinPartitions(*keys).observe(written, F.count(F.lit(1)).alias("n"))
-        )
-        rows = written.get["n"]
+            # Keys these batches touched before.  They are added to those that a
+            # merge which stopped half-way has left, so a retry still withdraws them.
+            old = self._contributions().where(F.col("batch_date").isin(*again)).select("batch_date", *keys).distinct()
+            old.write.mode("append").partitionBy("batch_date").parquet(self.replaced.path)
+            if self.replaced.exists():
+                previous = self.replaced.read(old.schema).where(F.col("batch_date").isin(*again)).select(*keys)
         # Batches without any contribution row still replace their partition, empty.
-        if not rows:
-            present: set[str] = set()
-        elif len(batches) == 1:
-            present = set(batches)
-        else:
-            present = {r["batch_date"] for r in self.contrib.row_counts().where(in_scope).collect()}
+        self.contrib.replace_partitions(new.sortWithinPartitions(*keys))
+        present = {r["batch_date"] for r in new.select("batch_date").distinct().collect()}
         empty = [b for b in batches if b not in present]
         if empty:
             self.contrib.replace_partitions(new.limit(0), empty_batches=empty)
@@ -125,9 +118,6 @@ class MartMerger:
         if previous is not None:
             affected = affected.unionByName(previous)
         affected = affected.distinct()
-        if rows <= PUSHDOWN_KEYS_MAX and previous is None:
-            # At most ``rows`` distinct keys: small enough to broadcast.
-            affected = F.broadcast(affected)
         all_contrib = self._contributions()
         cond = None
         for k in keys:
@@ -138,6 +128,8 @@ class MartMerger:
         version = (max(versions.values()) + 1) if versions else 0
         merged.write.mode("overwrite").parquet(self.slot_path(version))
         self.log_table.replace_partitions(self.spark.createDataFrame([(version, b) for b in batches], LOG_SCHEMA))
+        if previous is not None:
+            self.replaced.replace_partitions(new.select("batch_date", *keys).limit(0), empty_batches=again)
         for b in batches:
             versions[b] = version
         log.info("merged batch_date(s) %s into %s as version %d", ", ".join(batches), spec.mart, version)
