@@ -106,14 +106,11 @@ class Table:
         return self.spark.read.schema(s).parquet(self.path)
 
     def read_history(self, schema: StructType | str | None = None) -> DataFrame:
-        """All partitions; raises when no partition holds any data."""
+        """All partitions, which may all be empty; raises when there is none."""
         try:
-            df = self.read(schema)
+            return self.read(schema)
         except AnalysisException as e:
-            raise EmptyHistoryError(f"no data in {self.path}") from e
-        if df.isEmpty():
-            raise EmptyHistoryError(f"no partition of {self.path} holds data")
-        return df
+            raise EmptyHistoryError(f"no partition in {self.path}") from e
 
     def read_partition(self, batch: str, schema: StructType | str | None = None) -> DataFrame:
         """One batch partition; raises when the partition does not exist (an empty one reads as empty)."""

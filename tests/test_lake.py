@@ -74,10 +74,10 @@ def test_history_aligns_columns_by_name(spark, lake):
     assert dict(silver.read_fact(lake).dtypes)["batch_date"] == "string"
 
 
-def test_gate_raises_with_the_number_of_failed_checks(spark, lake):
+def test_gate_raises_with_the_failed_checks(spark, lake):
     o, c, p = small_inputs(spark, [order("O1", prod=None)])
     silver.build_silver(spark, lake, o, c, p)
-    with pytest.raises(quality.DataQualityError, match="1 data quality check"):
+    with pytest.raises(quality.DataQualityError, match="stays out of Gold"):
         run_gate(lake, "2026-08-01")
 
 
@@ -86,8 +86,8 @@ def test_gated_run_leaves_gold_untouched_when_gate_fails(spark, lake, small_dir)
     assert first.gold_refreshed
     before = lake.read_mart("daily_sales_summary").collect()
     failing = batch_runs.run_gated_batch(spark, small_dir, lake, "2026-06-10")
-    if failing.gate_passed is False:
-        assert lake.read_mart("daily_sales_summary").collect() == before
+    assert failing.gate_passed is False
+    assert lake.read_mart("daily_sales_summary").collect() == before
     bad = batch_runs.run_gated_batch(spark, small_dir, lake, "2026-05-26")
     assert not bad.silver_ok and bad.gate_passed is None and bad.fact_rows == 0
 
