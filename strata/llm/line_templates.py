@@ -34,7 +34,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove every line whose template recurs in ``min_documents`` documents that have text of their own.
 
-    Lines end at line feeds; shorter lines than ``min_tokens`` tokens stay.
+    Lines end at line feeds, tokens at spaces; shorter lines than ``min_tokens`` tokens stay.
     Copies of whole documents keep their lines, since they are no boilerplate.
     A document that is left without lines has an empty text, a null text stays
     null, and rows that repeat an id are cut alike.  Columns stay as they are;
@@ -53,13 +53,14 @@ def recurring_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """The boilerplate lines as rows of ``_id`` and ``_place`` (the line's number from 0)."""
     texts = documents.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     lines = texts.select("_id", F.posexplode(F.split("_text", "\n")).alias("_place", "line"))
-    masked = F.regexp_replace(F.trim("line"), r"[^\s\d]*\d\S*", FIELD)
-    lines = lines.select("_id", "_place", F.split(masked, r"\s+").alias("tokens"), F.length("line").alias("chars"))
+    line = F.trim("line")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", FIELD)).otherwise(line)
+    lines = lines.select("_id", "_place", F.split(masked, " ").alias("tokens"), F.length("line").alias("chars"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
     lines = lines.withColumns({"leaf": leaf, "template": F.xxhash64("tokens"), "short": F.size("tokens") < min_tokens})
 
     places = staged(lines.select("_id", "_place", "chars", "leaf", "template", "short"), "lines")
-    widened = _widened_templates(lines.where("NOT short"), places.where("NOT short"), min_documents)
+    widened = _widened_templates(lines, places.where("NOT short"), min_documents)
     places = places.join(widened, ["leaf", "template"], "left").withColumn("key", F.when(F.col("wide"), F.col("leaf")).otherwise(F.col("template")))
 
     per_document = places.groupBy("_id", "key", "short").agg(F.sum("chars").alias("chars"))
