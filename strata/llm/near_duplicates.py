@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.staging import staged
+from strata.llm.staging import staged, staged_ids
 from strata.llm.text_arrays import blocks, constants, mixed, shingles, sorted_runs, utf8
 
 CHUNKS = 8
@@ -60,8 +60,8 @@ def near_duplicate_groups(
     )
     classes = staged(classes, "classes")
     members = _bucket_members(classes)
-    compared = texts.dropDuplicates(["id"]).join(members.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi")
-    compared = staged(compared, "compared")
+    compared = texts.join(staged_ids(members.select(F.col("class_id").alias("id"))), "id", "left_semi")
+    compared = staged(compared.dropDuplicates(["id"]), "compared")
 
     # First each bucket's most connected member is compared with the others.
     # That joins nearly every group of copies; the second pass compares all
@@ -137,9 +137,8 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """Classes by index key, where a key has more than one; keys with the same classes count once."""
     keys = classes.select("class_id", "n", "signature").mapInArrow(_index_keys, "key long, class_id long, n long")
-    content = F.sum(F.xxhash64("class_id").cast("decimal(20,0)"))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"), content.alias("content"))
-    buckets = buckets.where("members > 1").groupBy("members", "shingles", "content").agg(F.min("key").alias("key"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("class_id")).alias("content"))
+    buckets = buckets.where("members > 1").groupBy("members", "content").agg(F.min("key").alias("key"))
     return staged(keys.join(buckets.drop("content"), "key"), "buckets")
 
 
@@ -192,7 +191,8 @@ def _links_across(members: DataFrame, compared: DataFrame, found: DataFrame, wor
     """
     placed = members.join(found.withColumnRenamed("id", "class_id"), "class_id", "left")
     placed = placed.withColumn("label", F.coalesce("component_id", "class_id"))
-    apart = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    apart = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.sum("n").alias("shingles"))
+    apart = apart.where("low != high").select("key", "shingles")
     parts = F.greatest(F.ceil(F.col("members") / SIDE_MEMBERS), F.ceil(F.col("shingles") / SIDE_SHINGLES)).cast("int")
     rows = placed.join(apart, "key").withColumn("parts", parts)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int"))
