@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import lenient_double
+from strata.functions.timestamps import parse_timestamp_ntz
 from strata.functions.tokens import null_if_token
+from strata.operators.cleaning import bucket_values
 from strata.rules import OrderRules
 
 BATCH = "batch_date"
@@ -86,6 +88,23 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk))).drop("_chunk", "_copy")
 
 
+def _cleaning_order(columns: list[str], rules: OrderRules) -> Column:
+    """A struct that sorts stored lines as cleaning does: by position in the file, then by cleaned values.
+
+    Stored text comes last, for lines that cleaning makes equal.
+    """
+    cleaned = {
+        "quantity": lenient_double(null_if_token("quantity")),
+        "unit_price": lenient_double(null_if_token("unit_price")),
+        "order_ts": parse_timestamp_ntz(null_if_token("order_ts"), strict=False),
+        "status": bucket_values(null_if_token("status"), rules.valid_status_values, rules.unknown_status),
+    }
+    ties = [c for c in columns if c not in FILE_ORDER]
+    values = [cleaned[c] if c in cleaned else null_if_token(c) for c in ties]
+    parts = [*(F.col(c) for c in FILE_ORDER), *values, *(F.col(c) for c in ties)]
+    return F.struct(*(part.alias(f"p{i}") for i, part in enumerate(parts)))
+
+
 def rejected_rows(raw_orders: DataFrame, rules: OrderRules = OrderRules(), batch_col: str = BATCH) -> DataFrame:
     """Every stored order line that cleaning removes, text unchanged, with the first rule removing it."""
     columns = list(raw_orders.columns)
@@ -95,8 +114,7 @@ def rejected_rows(raw_orders: DataFrame, rules: OrderRules = OrderRules(), batch
     passing = staged.where(F.col("_stage").isNull()).drop("_stage")
     records = passing.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     key_cols = [f"_k_{k}" for k in rules.dedupe_on]
-    ties = [c for c in columns if c not in (batch_col, *FILE_ORDER)]
-    position = F.struct(*[F.col(c) for c in (*FILE_ORDER, *ties)])
+    position = _cleaning_order([c for c in columns if c != batch_col], rules)
     keyed = records.select("*", *_dedupe_keys(rules), position.alias("_pos"))
     first = keyed.groupBy(batch_col, *key_cols).agg(F.min("_pos").alias("_first_pos"))
     f = first.select(F.col(batch_col).alias("_fb"), *[F.col(k).alias(f"{k}_f") for k in key_cols], "_first_pos")

@@ -20,7 +20,6 @@ from strata.operators.cleaning import (
     normalize_customer_text,
     strip_columns,
 )
-from strata.operators.sizing import broadcast_if_small
 from strata.rules import CustomerRules, OrderRules, ProductRules
 
 ORDER_COLUMNS: tuple[str, ...] = (
@@ -84,6 +83,14 @@ def filter_orders(orders: DataFrame, rules: OrderRules = OrderRules()) -> DataFr
     return coerce_min_quantity(df, rules.min_quantity)
 
 
+def buildable_orders(orders: DataFrame, rules: OrderRules = OrderRules()) -> DataFrame:
+    """Lines that pass the filters, without batches that hold an unparseable timestamp among them."""
+    filtered = filter_orders(orders, rules)
+    # One row per failing batch day; bounded by the number of batches.
+    failed = bad_timestamp_batches(filtered)
+    return filtered.join(F.broadcast(failed), BATCH, "left_anti")
+
+
 def clean_orders(orders: DataFrame, rules: OrderRules = OrderRules(), strict: bool = False) -> DataFrame:
     """Clean order lines per batch, keeping position columns for later file-order use.
 
@@ -95,11 +102,7 @@ def clean_orders(orders: DataFrame, rules: OrderRules = OrderRules(), strict: bo
     that passed the filters are left out whole, as their Silver build would
     fail; with ``strict=True`` such a line raises when the plan runs.
     """
-    filtered = filter_orders(orders, rules)
-    if not strict:
-        # One row per failing batch day; bounded by the number of batches.
-        failed = bad_timestamp_batches(filtered)
-        filtered = filtered.join(F.broadcast(failed), BATCH, "left_anti")
+    filtered = filter_orders(orders, rules) if strict else buildable_orders(orders, rules)
     df = bucket_status(filtered, rules.valid_status_values, other=rules.unknown_status)
     df = derive_order_columns(df, strict=strict)
     return keep_first(df, rules.dedupe_on)
@@ -111,21 +114,16 @@ def lookup(
     key: str,
     attributes: Sequence[str],
     batch_col: str = BATCH,
-    broadcast_max_rows: int | None = None,
     matched_flag: str | None = None,
 ) -> DataFrame:
     """Left-join ``attributes`` of ``dim`` onto ``fact`` by batch and null-safe key.
 
     Only the key and the listed attributes of the dimension are joined, so its
     other columns never reach the fact.  Rows without a match keep null
-    attributes.  When ``broadcast_max_rows`` is given the dimension is
-    broadcast only after a bounded count proves it is at most that large;
-    otherwise Spark (with adaptive execution) chooses the join.
+    attributes.  Spark chooses the join from the dimension's size in bytes.
     """
     extra = [F.lit(True).alias("_d_hit")] if matched_flag else []
     d = dim.select(F.col(batch_col).alias("_d_batch"), F.col(key).alias("_d_key"), *attributes, *extra)
-    if broadcast_max_rows is not None:
-        d = broadcast_if_small(d, broadcast_max_rows)
     cond = (fact[batch_col] == d["_d_batch"]) & fact[key].eqNullSafe(d["_d_key"])
     out = fact.join(d, cond, "left").drop("_d_batch", "_d_key")
     if matched_flag:
@@ -137,7 +135,6 @@ def conform_fact(
     orders: DataFrame,
     customers: DataFrame | None,
     products: DataFrame | None,
-    product_broadcast_max_rows: int | None = None,
     match_flags: bool = False,
 ) -> DataFrame:
     """The Silver fact: clean orders enriched from the same batch's dimensions.
@@ -161,7 +158,6 @@ def conform_fact(
             products,
             "product_id",
             PRODUCT_ATTRIBUTES,
-            broadcast_max_rows=product_broadcast_max_rows,
             matched_flag="_product_matched" if match_flags else None,
         )
     else:

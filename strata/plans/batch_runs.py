@@ -94,8 +94,7 @@ def _record_completed(lake: Lake, results: dict[str, tuple[bool, bool]]) -> None
 
 def _empty_marts(lake: Lake) -> dict[str, int]:
     empty_fact = lake.spark.createDataFrame([], conform.FACT_SCHEMA)
-    for name, df in gold.build_marts(empty_fact).items():
-        lake.write_mart(name, df, gold.mart_order(name))
+    gold.publish(lake, empty_fact)
     return {name: 0 for name in marts.MART_BUILDERS}
 
 

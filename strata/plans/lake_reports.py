@@ -185,10 +185,9 @@ def _text(col: str, dtype: str):
 def mart_csv_export(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Export each mart as CSV, read it back typed, and show keys and values as text."""
     lake = new_lake(spark)
-    fact = fact_orders_view(spark, drops_dir)
+    gold.publish(lake, fact_orders_view(spark, drops_dir))
     frames = []
-    for name, builder in marts.MART_BUILDERS.items():
-        lake.write_mart(name, builder(fact, sort=False), gold.mart_order(name))
+    for name in marts.MART_BUILDERS:
         back = read_csv_export(spark, lake.gold_path(name, "csv"), MART_SCHEMAS[name])
         keys = marts.MART_KEYS[name]
         types = dict(back.dtypes)

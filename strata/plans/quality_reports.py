@@ -31,9 +31,7 @@ def check_positive_quantity(spark: SparkSession, drops_dir: str) -> DataFrame:
 def check_unique_dim_customers(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Surplus customer ids in the customer dimension of every batch that has a fact."""
     views = silver_views(spark, drops_dir)
-    # The fact's batches: one row per batch day.
-    batches = views.orders.select("batch_date").distinct()
-    dims = views.customers.join(F.broadcast(batches), "batch_date", "left_semi")
+    dims = views.customers.join(F.broadcast(views.batches), "batch_date", "left_semi")
     return quality.check_unique(dims, "customer_id")
 
 

@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 FACT = "fact_orders"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
-PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -84,7 +83,7 @@ def build_silver(
     clean = conform.clean_orders(orders.where(only_ok), rules.orders, strict=True)
     dim_c = conform.clean_customers(customers.where(only_ok), rules.customers)
     dim_p = conform.clean_products(products.where(only_ok), rules.products)
-    fact = conform.conform_fact(clean, dim_c, dim_p, product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS)
+    fact = conform.conform_fact(clean, dim_c, dim_p)
     empty = [o.batch_date for o in outcomes if not o.failed and o.rows_kept_by_filters == 0]
     # The fact goes first: a failure while writing it leaves every table as it was.
     lake.silver(FACT).replace_partitions(fact.select(*conform.FACT_COLUMNS), empty_batches=empty)
@@ -94,15 +93,12 @@ def build_silver(
             lambda: lake.silver(DIM_PRODUCTS).replace_partitions(dim_p.select(*conform.DIM_PRODUCT_COLUMNS)),
         ]
     )
+    written = lake.silver(FACT).row_counts().where(only_ok)
+    kept = {r["batch_date"]: r["rows"] for r in written.collect()}
     for o in outcomes:
         if not o.failed:
-            log.info(
-                "silver batch_date=%s orders in=%d kept by filters=%d dropped=%d",
-                o.batch_date,
-                o.rows_in,
-                o.rows_kept_by_filters,
-                o.rows_in - o.rows_kept_by_filters,
-            )
+            rows = kept.get(o.batch_date, 0)
+            log.info("silver batch_date=%s orders in=%d kept=%d dropped=%d", o.batch_date, o.rows_in, rows, o.rows_in - rows)
     return outcomes
 
 

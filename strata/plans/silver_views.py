@@ -15,9 +15,6 @@ from strata.operators import conform
 from strata.rules import DEFAULT_RULES, SilverRules
 from strata.sources import drops
 
-# Largest product dimension (rows over all batches) broadcast to the fact.
-PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
-
 
 class SilverViews:
     """Lazily built Silver views; each table's plan is built on first use."""
@@ -25,6 +22,12 @@ class SilverViews:
     def __init__(self, spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES):
         self._spark, self._dir, self._rules = spark, drops_dir, rules
 
+    @cached_property
+    def batches(self) -> DataFrame:
+        """Batches that have fact rows, one row per batch day."""
+        lines = conform.buildable_orders(drops.read_orders(self._spark, self._dir), self._rules.orders)
+        return lines.select("batch_date").distinct()
+
     @cached_property
     def orders(self) -> DataFrame:
         return conform.clean_orders(drops.read_orders(self._spark, self._dir), self._rules.orders)
@@ -39,9 +42,7 @@ class SilverViews:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return conform.conform_fact(
-            self.orders, self.customers, self.products, product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS
-        )
+        return conform.conform_fact(self.orders, self.customers, self.products)
 
     def fact_with(self, customers: bool = True, products: bool = True) -> DataFrame:
         """The fact with only the lookups a plan uses; unused attributes are null."""
@@ -49,7 +50,6 @@ class SilverViews:
             self.orders,
             self.customers if customers else None,
             self.products if products else None,
-            product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS,
         )
 
     @cached_property
@@ -58,7 +58,6 @@ class SilverViews:
             self.orders,
             self.customers,
             self.products,
-            product_broadcast_max_rows=PRODUCT_BROADCAST_MAX_ROWS,
             match_flags=True,
         )
 

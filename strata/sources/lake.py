@@ -4,7 +4,7 @@ Layout (the root may be any Hadoop-compatible URI)::
 
     <root>/bronze/<table>/_batch_date=<yyyy-MM-dd>/part-*.parquet
     <root>/silver/<table>/batch_date=<yyyy-MM-dd>/part-*.parquet
-    <root>/gold/<mart>/parquet/   and   <root>/gold/<mart>/csv/
+    <root>/gold/slot=<0|1>/<mart>/parquet/   and   .../csv/
     <root>/quarantine/<table>/batch_date=<yyyy-MM-dd>/
 
 Batch partitions are replaced with Spark's dynamic partition overwrite: the
@@ -14,12 +14,16 @@ was.  A batch whose new content is empty is replaced by an empty partition
 that still carries the schema.  Tables are always read with an explicit
 schema, so partition values stay text and columns absent from older
 partitions read as null.
+
+Gold is written as a whole new version beside the current one, and a version
+number recorded last makes it current.  A refresh that stops half-way leaves
+readers the old marts.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -150,25 +154,40 @@ class Lake:
     def quarantine(self, table: str) -> Table:
         return Table(self.spark, f"{self.root}/quarantine/{table}", self.SILVER_PARTITION)
 
-    def gold_path(self, mart: str, fmt: str = "parquet") -> str:
-        return f"{self.root}/gold/{mart}/{fmt}"
-
     def state_path(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
 
     # -- Gold ------------------------------------------------------------------
-    def write_mart(self, mart: str, df: DataFrame, order_by: Sequence, csv: bool = True) -> None:
-        """Overwrite a mart as Parquet, then export a headered CSV copy in mart order.
+    def gold_version(self) -> int:
+        """Number of the version that readers see, 0 when nothing was published."""
+        try:
+            versions = self.spark.read.schema("version bigint").parquet(self.state_path("gold_versions"))
+        except AnalysisException:
+            return 0
+        return versions.agg(F.max("version")).first()[0] or 0
+
+    def _version_path(self, version: int, mart: str, fmt: str) -> str:
+        return f"{self.root}/gold/slot={version % 2}/{mart}/{fmt}"
+
+    def gold_path(self, mart: str, fmt: str = "parquet") -> str:
+        """Where the current version of a mart lies."""
+        return self._version_path(self.gold_version(), mart, fmt)
+
+    def publish_marts(self, marts: Mapping[str, tuple[DataFrame, Sequence]]) -> None:
+        """Write all marts, each given with its order, and make them current together.
 
-        The CSV is written from the Parquet copy just written, so both hold the
-        same values and the mart is computed once.  Text is written exactly:
-        no trimming, empty strings quoted so that they stay distinct from null.
+        Each mart is stored as Parquet and as headered CSV in its order.  The
+        CSV is written from the Parquet copy, so both hold the same values and
+        the mart is computed once.  The files of the current version are not
+        touched; those of the version before it are replaced.
         """
-        path = self.gold_path(mart)
-        df.write.mode("overwrite").parquet(path)
-        if csv:
-            written = self.spark.read.parquet(path)
-            export_csv(written.orderBy(*order_by), self.gold_path(mart, "csv"))
+        version = self.gold_version() + 1
+        for mart, (df, order_by) in marts.items():
+            path = self._version_path(version, mart, "parquet")
+            df.write.mode("overwrite").parquet(path)
+            export_csv(self.spark.read.schema(df.schema).parquet(path).orderBy(*order_by), self._version_path(version, mart, "csv"))
+        published = self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
+        published.write.mode("append").parquet(self.state_path("gold_versions"))
 
     def read_mart(self, mart: str) -> DataFrame:
         return self.spark.read.parquet(self.gold_path(mart))
@@ -206,13 +225,12 @@ CSV_READ_OPTIONS: dict[str, str] = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write one headered CSV file in the DataFrame's order.
+    """Write headered CSV files in the DataFrame's order.
 
-    A sorted DataFrame is range-partitioned; one output file keeps the order,
-    which is what readers of an exported mart expect.  Marts are aggregates,
-    so the single writing task handles their size, not the fact's.
+    Sorting splits the rows into ranges, one file each, so files taken by name
+    continue each other.  A small mart is a single file.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import conform, quality
+from strata.operators import accounting, conform, quality
 from strata.plans import batch_runs, bronze, gold, silver
 from strata.plans.gate import run_gate
 from strata.session import new_run_dir
@@ -106,6 +106,38 @@ def test_csv_export_round_trips_text_exactly(spark, lake):
     assert [tuple(r) for r in back] == odd
 
 
+def test_csv_files_of_a_large_mart_continue_each_other(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    export_csv(spark.range(1000, numPartitions=4).repartitionByRange(4, "id").sortWithinPartitions("id"), path)
+    files = sorted((tmp_path / "csv").glob("part-*.csv"))
+    lines = [file.read_text().splitlines() for file in files]
+    assert len(files) == 4 and all(part[0] == "id" for part in lines)
+    assert [int(line) for part in lines for line in part[1:]] == list(range(1000))
+
+
+def test_marts_stay_as_they_were_when_a_refresh_stops_while_writing(spark, lake):
+    old, new = spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([(2,)], "x int")
+    lake.publish_marts({"a": (old, ["x"]), "b": (old, ["x"])})
+    stopping = new.select(F.when(F.col("x") == 2, F.raise_error(F.lit("stopped"))).cast("int").alias("x"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            lake.publish_marts({"a": (new, ["x"]), "b": (stopping, ["x"])})
+        assert [lake.read_mart(mart).first().x for mart in "ab"] == [1, 1]
+    lake.publish_marts({"a": (new, ["x"]), "b": (new, ["x"])})
+    assert [lake.read_mart(mart).first().x for mart in "ab"] == [2, 2]
+
+
+def test_kept_and_rejected_lines_at_one_position_add_up(spark):
+    rows = [("2026-08-01", "f", 1, "O1", "C1", "P1", q, "1.5", "2026-08-01 10:00:00", "COMPLETED", "web") for q in ("10", "2")]
+    raw = spark.createDataFrame(
+        rows,
+        "batch_date string, source_file string, line_no bigint, order_id string, customer_id string, product_id string, "
+        "quantity string, unit_price string, order_ts string, status string, channel string",
+    )
+    kept = [row.quantity for row in conform.clean_orders(raw).collect()]
+    assert (kept, [row.quantity for row in accounting.rejected_rows(raw).collect()]) == ([2.0], ["10"])
+
+
 def test_backfill_resume_matches_uninterrupted(spark, small_dir):
     a = Lake(spark, new_run_dir(spark, "bf-a"))
     counts_a, last_a = batch_runs.run_backfill(spark, small_dir, a, chunk_days=40)
