@@ -84,6 +84,13 @@ def top_products(fact: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy(F.desc("total_revenue"), *PRODUCT_KEYS) if sort else out
 
 
+def channel_sales(fact: DataFrame) -> DataFrame:
+    """Completed lines and revenue per order day and channel."""
+    return grouped(fact, ("order_date", "channel")).agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("line_total").alias("revenue")
+    )
+
+
 def distinct_customers_per_day(fact: DataFrame) -> DataFrame:
     """Estimated distinct buying customers and exact completed lines per order day.
 

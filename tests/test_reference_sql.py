@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from strata.plans import cleaning_reports, mart_reports, profile_reports, quality_reports
+from strata.plans import cleaning_reports, customer_reports, mart_reports, profile_reports, quality_reports
 from strata.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -33,6 +33,10 @@ PLANS = {
     "customer_attribute_changes": profile_reports.customer_attribute_changes,
     "price_deviation_report": profile_reports.price_deviation_report,
     "order_cleaning_accounting": profile_reports.order_cleaning_accounting,
+    "dim_customer_history": customer_reports.dim_customer_history,
+    "sales_by_home_city": customer_reports.sales_by_home_city,
+    "customer_cohort_retention": customer_reports.customer_cohort_retention,
+    "channel_sales_mix": customer_reports.channel_sales_mix,
     "rejected_order_lines": profile_reports.rejected_order_lines,
 }
 
