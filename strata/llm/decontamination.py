@@ -98,21 +98,34 @@ class ItemFinder:
     def items_in(self, text: str) -> list[int]:
         """Ids of the items that the text holds within their error budget."""
         text = evened(text)
-        found: set[int] = set()
-        searched: dict[int, int] = {}  # per item, up to where in the text it was looked for
+        begins: dict[int, set[int]] = {}  # per item, where it would start by the pieces found
         for last, (length, where) in self._pieces.iter(text):
             for number, offset in where:
-                ident, item, errors = self._items[number]
-                start = last - length + 1 - offset - errors
-                if ident in found or start + errors <= searched.get(number, -1):
-                    continue
-                window = text[max(0, start) : start + len(item) + 2 * errors]
-                searched[number] = start + errors
+                begins.setdefault(number, set()).add(last - length + 1 - offset)
+        found: set[int] = set()
+        for number, places in begins.items():
+            ident, item, errors = self._items[number]
+            for start, end in merged_windows(places, len(item), errors):
+                if ident in found:
+                    break
+                window = text[start:end]
                 if item in window or within_distance(item, window, errors):
                     found.add(ident)
         return sorted(found)
 
 
+def merged_windows(begins: set[int], length: int, errors: int) -> list[tuple[int, int]]:
+    """Where an item of this length can lie around its presumed starts, overlaps joined so that no text is searched twice."""
+    windows: list[tuple[int, int]] = []
+    for begin in sorted(begins):
+        start, end = max(0, begin - errors), begin + length + errors
+        if windows and start <= windows[-1][1]:
+            windows[-1] = (windows[-1][0], end)
+        else:
+            windows.append((start, end))
+    return windows
+
+
 def within_distance(pattern: str, text: str, errors: int) -> bool:
     """Whether some part of the text is at most ``errors`` edits from the pattern (Myers, 1999)."""
     size = len(pattern)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from strata.llm.decontamination import contaminated_documents, drop_contaminated, within_distance
+from strata.llm.decontamination import ItemFinder, contaminated_documents, drop_contaminated, within_distance
 from strata.llm.packing import pack_documents
 
 
@@ -82,3 +82,15 @@ def test_packing_keeps_every_token_and_no_conflict(spark, monkeypatch):
         sources = [about[p.doc_id][2] for p in own if about[p.doc_id][2] is not None]
         assert len(clusters) == len(set(clusters)) and all(sources.count(s) <= 2 for s in sources)
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens long, source string, cluster long")).count() == 0
+
+
+def test_items_with_repeated_pieces_are_found_as_by_brute_force():
+    dice = random.Random(5)
+    held = 0
+    for _ in range(400):
+        items = [(k, "".join(dice.choices("ab", k=20))) for k in range(3)]
+        text = "".join(dice.choices("ab", k=60))
+        expected = [k for k, item in items if least_distance(item, text) <= 3]
+        assert ItemFinder(items, 0.15).items_in(text) == expected
+        held += len(expected)
+    assert 100 < held < 1100
