@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.numbers import lenient_double
 from strata.operators.cleaning import (
     BATCH,
+    FILE_ORDER,
     bad_timestamp_batches,
     bucket_status,
     coerce_min_quantity,
@@ -62,6 +63,11 @@ DIM_CUSTOMER_SCHEMA = (
 DIM_PRODUCT_SCHEMA = "batch_date string, product_id string, product_name string, category string, unit_price double"
 
 
+def known_first(df: DataFrame, known: Sequence[str]) -> DataFrame:
+    """``df`` with its known columns first, then those that upstream added; the file position goes."""
+    return df.select(*known, *[c for c in df.columns if c not in (*known, *FILE_ORDER)])
+
+
 def clean_customers(customers: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
     """Customer dimension: normalized email and city, first record per batch and key."""
     df = ensure_columns(customers, ("customer_name", "email", "city", "signup_date"))
@@ -144,9 +150,10 @@ def conform_fact(
     attributes are null: plans that do not use them skip that join (and its
     shuffle) entirely.  With ``match_flags`` two booleans,
     ``_customer_matched`` and ``_product_matched``, tell whether each lookup
-    found a dimension row.
+    found a dimension row.  Columns that upstream added to the orders stay, at
+    the end, unless a dimension attribute has their name.
     """
-    df = orders
+    df = orders.drop(*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
     if customers is not None:
         flag = "_customer_matched" if match_flags else None
         df = lookup(df, customers, "customer_id", CUSTOMER_ATTRIBUTES, matched_flag=flag)
@@ -162,5 +169,4 @@ def conform_fact(
         )
     else:
         df = df.withColumns({c: F.lit(None).cast("string") for c in PRODUCT_ATTRIBUTES})
-    flags = ["_customer_matched", "_product_matched"] if match_flags else []
-    return df.select(*FACT_COLUMNS, *flags)
+    return known_first(df, FACT_COLUMNS)

@@ -49,9 +49,7 @@ class DailyRunResult:
 def build_silver_from_bronze(
     spark: SparkSession, lake: Lake, batches: Sequence[str] | None, rules: SilverRules = DEFAULT_RULES
 ) -> list[silver.BatchOutcome]:
-    orders = drops.read_tokens(bronze.read_bronze(lake, "orders"))
-    customers = drops.read_tokens(bronze.read_bronze(lake, "customers"))
-    products = drops.read_tokens(bronze.read_bronze(lake, "products"))
+    orders, customers, products = (drops.read_tokens(bronze.read_bronze(lake, t, batches)) for t in RAW_TABLES)
     return silver.build_silver(spark, lake, orders, customers, products, rules, batches)
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.cleaning import ensure_columns
 from strata.plans.concurrency import run_concurrently
 from strata.rules import RAW_TABLES
 from strata.sources import drops
@@ -114,23 +115,22 @@ def land_drops(
     return run_concurrently([lambda s=s: one(s) for s in tables])
 
 
-def bronze_schema(table: str) -> str:
-    """The Bronze schema of a configured raw table: its data columns as text, position and lineage."""
-    spec = drops.BY_SHORT_NAME[table]
-    data = ", ".join(f"{c} string" for c in spec.data_columns)
-    return f"{data}, line_no bigint, _source_file string, _ingested_at string"
-
-
-def read_bronze(lake: Lake, table: str) -> DataFrame:
+def read_bronze(lake: Lake, table: str, batches: Sequence[str] | None = None) -> DataFrame:
     """A configured Bronze table in the layout of a raw drop (batch_date, source_file, line_no).
 
-    Read with the table's known schema: no footer scan is needed, and a column
-    absent from older partitions reads as null.
+    Columns that upstream added follow the known ones; a column absent from a
+    partition reads as null.  With ``batches`` only their partitions are read,
+    for columns as well as for rows.
     """
-    df = lake.bronze(table).read(bronze_schema(table))
-    data = [c for c in df.columns if c not in (*LINEAGE_COLUMNS, "line_no")]
+    stored = lake.bronze(table)
+    df = stored.read(stored.discovered_schema(batches))
+    if batches is not None:
+        df = df.where(F.col("_batch_date").isin(*batches))
+    known = drops.BY_SHORT_NAME[table].data_columns
+    df = ensure_columns(df, known)
     return df.select(
-        *data,
+        *known,
+        *[c for c in df.columns if c not in (*known, *LINEAGE_COLUMNS, "line_no")],
         F.col("_batch_date").alias("batch_date"),
         F.col("_source_file").alias("source_file"),
         "line_no",

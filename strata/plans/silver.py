@@ -86,11 +86,11 @@ def build_silver(
     fact = conform.conform_fact(clean, dim_c, dim_p)
     empty = [o.batch_date for o in outcomes if not o.failed and o.rows_kept_by_filters == 0]
     # The fact goes first: a failure while writing it leaves every table as it was.
-    lake.silver(FACT).replace_partitions(fact.select(*conform.FACT_COLUMNS), empty_batches=empty)
+    lake.silver(FACT).replace_partitions(fact, empty_batches=empty)
     run_concurrently(
         [
-            lambda: lake.silver(DIM_CUSTOMERS).replace_partitions(dim_c.select(*conform.DIM_CUSTOMER_COLUMNS)),
-            lambda: lake.silver(DIM_PRODUCTS).replace_partitions(dim_p.select(*conform.DIM_PRODUCT_COLUMNS)),
+            lambda: lake.silver(DIM_CUSTOMERS).replace_partitions(conform.known_first(dim_c, conform.DIM_CUSTOMER_COLUMNS)),
+            lambda: lake.silver(DIM_PRODUCTS).replace_partitions(conform.known_first(dim_p, conform.DIM_PRODUCT_COLUMNS)),
         ]
     )
     written = lake.silver(FACT).row_counts().where(only_ok)
@@ -107,6 +107,11 @@ def read_fact(lake: Lake) -> DataFrame:
     return lake.silver(FACT).read_history(conform.FACT_SCHEMA).select(*conform.FACT_COLUMNS)
 
 
+def read_fact_with_added_columns(lake: Lake) -> DataFrame:
+    """The whole Silver fact history with the columns that upstream added, null in batches without them."""
+    return conform.known_first(lake.silver(FACT).read(), conform.FACT_COLUMNS)
+
+
 def read_fact_partition(lake: Lake, batch: str) -> DataFrame:
     """One batch of the Silver fact; raises when the batch has no partition."""
     return lake.silver(FACT).read_partition(batch, conform.FACT_SCHEMA).select(*conform.FACT_COLUMNS)

@@ -99,9 +99,10 @@ class Table:
             return False
         return True
 
-    def discovered_schema(self) -> StructType:
-        """The union of the columns of all partitions, with the partition column as text."""
-        inferred = self.spark.read.option("mergeSchema", "true").parquet(self.path).schema
+    def discovered_schema(self, batches: Sequence[str] | None = None) -> StructType:
+        """The union of the columns of all partitions (or of those of ``batches``), with the partition column as text."""
+        paths = [self.path] if batches is None else [self.partition_path(b) for b in batches]
+        inferred = self.spark.read.option("mergeSchema", "true").option("basePath", self.path).parquet(*paths).schema
         return with_partition_column(inferred, self.partition_col)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

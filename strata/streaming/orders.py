@@ -7,13 +7,11 @@ its progress in a checkpoint folder, so it can stop and restart at any point.
 * :func:`start_landing` appends stamped records to the Bronze order table
   through Spark's file sink, whose commit log makes each record land exactly
   once however often the query restarts.
-* :class:`CleanOrdersSink` keeps the Silver clean-order table current from
-  each micro-batch.  For every batch touched it combines the stored lines with
-  the new candidates and keeps the first line per order id by file position,
-  so a line arriving after an earlier-positioned one never replaces it, while
-  an earlier-positioned line arriving late does.  Rewriting a batch partition
-  from its stored content plus the micro-batch is idempotent, so a
-  micro-batch replayed after a failure changes nothing.
+* :class:`CleanOrdersSink` stores the valid lines of each micro-batch in a
+  folder of its own and never touches those of earlier ones.  Reading keeps
+  the first line per batch and order id by file position, whatever order the
+  lines arrived in.  A micro-batch replayed after a stop rewrites only its own
+  folder, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleaning, conform
 from strata.rules import DEFAULT_RULES, OrderRules
-from strata.session import checkpoint_dir
 from strata.sources import drops
 from strata.sources.lake import Lake, Table
 
@@ -115,9 +112,10 @@ class CleanOrdersSink:
     """``foreachBatch`` sink keeping the Silver clean-order table current.
 
     State lives in two lake tables: ``stream_clean_orders`` (lines with their
-    file position) and ``stream_failed_batches`` (batches whose build fails).
-    ``on_batches_changed`` is called with the batch dates each micro-batch
-    touched, after their partitions were rewritten.
+    file position, one folder per micro-batch) and ``stream_failed_batches``
+    (batches whose build fails).  Folders are named by micro-batch number, so
+    a table belongs to one streaming checkpoint.  ``on_batches_changed`` is
+    called with the batch dates each micro-batch touched, once it is stored.
     """
 
     def __init__(
@@ -127,7 +125,6 @@ class CleanOrdersSink:
         on_batches_changed: Callable[[list[str]], None] | None = None,
     ):
         self.lake, self.rules, self.spark = lake, rules, lake.spark
-        checkpoint_dir(self.spark)  # lineage cuts below need the shared checkpoint folder
         self.table = Table(self.spark, f"{lake.root}/silver/stream_clean_orders", "batch_date")
         self.failed = Table(self.spark, f"{lake.root}/silver/stream_failed_batches", "batch_date")
         self.on_batches_changed = on_batches_changed
@@ -138,36 +135,39 @@ class CleanOrdersSink:
         return {r["batch_date"] for r in self.failed.read(FAILED_SCHEMA).where("failed").collect()}
 
     def stored(self) -> DataFrame:
+        """Valid lines of all micro-batches, repeated order ids included."""
         if not self.table.exists():
             return self.spark.createDataFrame([], STORED_CLEAN_SCHEMA)
-        return self.table.read(STORED_CLEAN_SCHEMA)
+        stored = self.table.read(STORED_CLEAN_SCHEMA)
+        return stored.select(*[c for c in stored.columns if c != "micro_batch"])
 
     def __call__(self, micro_batch: DataFrame, epoch_id: int) -> None:
+        micro_batch = micro_batch.persist()
+        try:
+            touched = self._store(micro_batch, epoch_id)
+        finally:
+            micro_batch.unpersist()
+        if self.on_batches_changed is not None:
+            self.on_batches_changed(touched)
+
+    def _store(self, micro_batch: DataFrame, epoch_id: int) -> list[str]:
+        """Store a micro-batch and return its batch days (at most a few)."""
         lines, failed_now = candidate_lines(micro_batch, self.rules)
-        # Batch days of this micro-batch: at most a few rows.
-        touched = sorted(r[0] for r in micro_batch.select("batch_date").distinct().collect())
         newly_failed = sorted(r[0] for r in failed_now.collect())
-        failed = self.failed_batches() | set(newly_failed)
         if newly_failed:
             self.failed.replace_partitions(
                 self.spark.createDataFrame([(True, b) for b in newly_failed], FAILED_SCHEMA)
             )
             for b in newly_failed:
                 log.error("stream: batch_date=%s fails Silver (unparseable order_ts); its lines are withdrawn", b)
-        live = [b for b in touched if b not in failed]
-        stored_cols = self.stored().columns
-        if live:
-            in_scope = F.col("batch_date").isin(*live)
-            combined = self.stored().where(in_scope).unionByName(lines.where(in_scope).select(*stored_cols))
-            kept = cleaning.keep_first(combined, self.rules.dedupe_on).select(*stored_cols)
-            # Cut the lineage to the partitions being replaced before they are overwritten.
-            kept = kept.checkpoint(eager=True)
-            self.table.replace_partitions(kept)
-        withdrawn = [b for b in touched if b in failed]
-        if withdrawn:
-            self.table.replace_partitions(self.stored().limit(0), empty_batches=withdrawn)
-        if self.on_batches_changed is not None:
-            self.on_batches_changed(touched)
+        first = cleaning.keep_first(lines, self.rules.dedupe_on).hint("rebalance", "batch_date")
+        (
+            first.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("batch_date")
+            .parquet(f"{self.table.path}/micro_batch={epoch_id}")
+        )
+        return sorted(r[0] for r in micro_batch.select("batch_date").distinct().collect())
 
     def clean_orders(self) -> DataFrame:
         """The current clean-order lines, without failed batches, in clean-order layout."""
@@ -175,7 +175,7 @@ class CleanOrdersSink:
         df = self.stored()
         if failed:
             df = df.where(~F.col("batch_date").isin(*sorted(failed)))
-        return df.select(*conform.CLEAN_ORDER_COLUMNS)
+        return cleaning.keep_first(df, self.rules.dedupe_on).select(*conform.CLEAN_ORDER_COLUMNS)
 
 
 def start_cleaning(

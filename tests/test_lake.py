@@ -247,3 +247,23 @@ def test_reading_a_failed_batch_raises_instead_of_returning_nothing(spark, small
     assert failed
     with pytest.raises(PartitionNotFoundError, match=failed[0]):
         partition_read(spark, small_dir, failed[0]).collect()
+
+
+def test_columns_that_upstream_adds_reach_silver(spark, lake):
+    rows = [order("O1", batch="2026-08-01", ts="2026-08-01 09:00:00", line=2),
+            order("O2", batch="2026-08-02", ts="2026-08-02 09:00:00", line=2),
+            order("O2", batch="2026-08-02", ts="2026-08-02 09:00:00", line=3)]
+    o, c, p = small_inputs(spark, rows)
+    second = F.col("batch_date") == "2026-08-02"
+    bronze.land_table(spark, o.where(~second), lake, "orders")
+    # "city" is also an attribute of customers, whose value the fact keeps.
+    added = o.where(second).withColumns({"note": F.concat(F.lit("n"), "line_no"), "city": F.lit("Goa")})
+    bronze.land_table(spark, added, lake, "orders")
+    bronze.land_table(spark, c.withColumn("tier", F.lit("gold")), lake, "customers")
+    bronze.land_table(spark, p, lake, "products")
+    batch_runs.build_silver_from_bronze(spark, lake, ["2026-08-01"])
+    batch_runs.build_silver_from_bronze(spark, lake, ["2026-08-02"])
+    fact = silver.read_fact_with_added_columns(lake)
+    assert fact.columns == [*conform.FACT_COLUMNS, "note"]
+    assert sorted((r.order_id, r.city, r.note) for r in fact.collect()) == [("O1", "Pune", None), ("O2", "Pune", "n2")]
+    assert {r.tier for r in lake.silver(silver.DIM_CUSTOMERS).read().collect()} == {"gold"}

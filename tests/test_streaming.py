@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
 from strata.streaming import orders as stream_orders
@@ -37,3 +39,29 @@ def test_earlier_line_arriving_late_wins_and_late_bad_timestamp_withdraws_batch(
     # A restart with nothing new changes nothing.
     stream_orders.run_to_end(stream_orders.start_cleaning(spark, landing, sink, checkpoint))
     assert {(r.batch_date, r.order_id): r.quantity for r in sink.clean_orders().collect()} == final
+
+
+def test_a_stop_while_a_micro_batch_is_stored_loses_no_earlier_line(spark):
+    run = new_run_dir(spark, "stream-test")
+    lake, landing, checkpoint = Lake(spark, f"{run}/lake"), f"{run}/landing", f"{run}/checkpoint"
+    deliver(spark, landing, [order("O1", "1", line=2), order("O2", "2", line=3)], "part1")
+    sink = stream_orders.CleanOrdersSink(lake)
+    stream_orders.run_to_end(stream_orders.start_cleaning(spark, landing, sink, checkpoint))
+
+    class StopsMidWrite(stream_orders.CleanOrdersSink):
+        def _store(self, micro_batch, epoch_id):
+            # A part of the micro-batch reaches its folder, then the job dies.
+            super()._store(micro_batch.where("line_no = 4"), epoch_id)
+            raise RuntimeError("stopped")
+
+    deliver(spark, landing, [order("O3", "3", line=4), order("O4", "4", line=5), order("O2", "9", line=6)], "part2")
+    with pytest.raises(Exception, match="stopped"):
+        stream_orders.run_to_end(stream_orders.start_cleaning(spark, landing, StopsMidWrite(lake), checkpoint))
+    assert {"O1", "O2"} <= {r.order_id for r in sink.clean_orders().collect()}
+    stream_orders.run_to_end(stream_orders.start_cleaning(spark, landing, sink, checkpoint))
+    assert sorted((r.order_id, r.quantity) for r in sink.clean_orders().collect()) == [
+        ("O1", 1.0),
+        ("O2", 2.0),
+        ("O3", 3.0),
+        ("O4", 4.0),
+    ]
