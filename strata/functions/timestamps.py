@@ -1,47 +1,62 @@
-"""Strict parsing of order timestamps into zone-less timestamps."""
+"""Strict parsing of timestamp text into zone-less timestamps."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one accepted layout: yyyy-MM-dd HH:mm:ss, local time without a zone.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
+# Local time without a zone.
+DEFAULT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# Fields of a format: the text each accepts, and its value where a format lacks it.
+_FIELDS = {
+    "yyyy": ("[0-9]{4}", 1970),
+    "MM": ("[0-9]{2}", 1),
+    "dd": ("[0-9]{2}", 1),
+    "HH": ("[0-9]{2}", 0),
+    "mm": ("[0-5][0-9]", 0),
+    "ss": ("[0-5][0-9]", 0),
+}
 
 
-# Positions (1-based start, length) of year, month, day, hour, minute, second
-# in text that matched TIMESTAMP_PATTERN.
-_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+def timestamp_pattern(fmt: str = DEFAULT_FORMAT) -> str:
+    """Regular expression for the text of a format, which may hold yyyy, MM, dd, HH, mm and ss once each."""
+    return "^" + re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]][0], re.escape(fmt)) + r"\z"
 
 
-def _part(c: Column, field: int) -> Column:
-    start, length = _FIELDS[field]
-    return F.substring(c, start, length).cast("int")
+def _part(c: Column, fmt: str, field: str) -> Column:
+    if field not in fmt:
+        return F.lit(_FIELDS[field][1])
+    return F.substring(c, fmt.index(field) + 1, len(field)).cast("int")
 
 
-def try_parse_timestamp_ntz(col: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text; unparseable text or impossible dates give null.
+def try_parse_timestamp_ntz(col: Column | str, fmt: str = DEFAULT_FORMAT) -> Column:
+    """Parse text of one format; unparseable text or impossible dates give null.
 
     Built from the fields with ``try_make_timestamp_ntz`` so the result does not
     depend on the session time zone or on ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(
-        c.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(*[_part(c, i) for i in range(6)]),
+        c.rlike(timestamp_pattern(fmt)),
+        F.try_make_timestamp_ntz(*[_part(c, fmt, field) for field in _FIELDS]),
     )
 
 
-def timestamp_is_bad(col: Column | str) -> Column:
+def timestamp_is_bad(col: Column | str, fmt: str = DEFAULT_FORMAT) -> Column:
     """True where the text is present but is not a valid timestamp."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & try_parse_timestamp_ntz(c).isNull()
+    return c.isNotNull() & try_parse_timestamp_ntz(c, fmt).isNull()
 
 
-def parse_timestamp_ntz(col: Column | str, strict: bool = True, what: str = "order_ts") -> Column:
+def parse_timestamp_ntz(
+    col: Column | str, strict: bool = True, what: str = "order_ts", fmt: str = DEFAULT_FORMAT
+) -> Column:
     """Parse a timestamp column; in strict mode unparseable text raises when evaluated."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = try_parse_timestamp_ntz(c)
+    parsed = try_parse_timestamp_ntz(c, fmt)
     if not strict:
         return parsed
     return F.when(

@@ -96,7 +96,7 @@ def _cleaning_order(columns: list[str], rules: OrderRules) -> Column:
     cleaned = {
         "quantity": lenient_double(null_if_token("quantity")),
         "unit_price": lenient_double(null_if_token("unit_price")),
-        "order_ts": parse_timestamp_ntz(null_if_token("order_ts"), strict=False),
+        "order_ts": parse_timestamp_ntz(null_if_token("order_ts"), strict=False, fmt=rules.timestamp_format),
         "status": bucket_values(null_if_token("status"), rules.valid_status_values, rules.unknown_status),
     }
     ties = [c for c in columns if c not in FILE_ORDER]

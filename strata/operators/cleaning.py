@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import lenient_double
 from strata.functions.text import strip_unicode
-from strata.functions.timestamps import parse_timestamp_ntz, timestamp_is_bad
+from strata.functions.timestamps import DEFAULT_FORMAT, parse_timestamp_ntz, timestamp_is_bad
 
 BATCH = "batch_date"
 FILE_ORDER: tuple[str, ...] = ("source_file", "line_no")
@@ -76,14 +76,14 @@ def strip_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: strip_unicode(c) for c in columns})
 
 
-def derive_order_columns(df: DataFrame, strict: bool = True) -> DataFrame:
+def derive_order_columns(df: DataFrame, strict: bool = True, ts_format: str = DEFAULT_FORMAT) -> DataFrame:
     """Parse ``order_ts``, derive ``order_date``, type ``unit_price`` and compute ``line_total``.
 
     ``line_total`` is the line's own quantity times its own charged price,
     unrounded; a null on either side gives null.  In strict mode an
     unparseable non-null timestamp raises when the column is evaluated.
     """
-    ts = parse_timestamp_ntz("order_ts", strict=strict)
+    ts = parse_timestamp_ntz("order_ts", strict=strict, fmt=ts_format)
     out = df.withColumn("order_ts", ts)
     return out.withColumns(
         {
@@ -112,10 +112,12 @@ def keep_first(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def bad_timestamp_batches(filtered_orders: DataFrame, column: str = "order_ts", batch_col: str = BATCH) -> DataFrame:
+def bad_timestamp_batches(
+    filtered: DataFrame, column: str = "order_ts", batch_col: str = BATCH, ts_format: str = DEFAULT_FORMAT
+) -> DataFrame:
     """Batches holding a non-null, unparseable timestamp among the given (already filtered) lines.
 
     One row per failing batch day: the result is bounded by the number of
     batches, not by the number of lines.
     """
-    return filtered_orders.where(timestamp_is_bad(column)).select(batch_col).distinct()
+    return filtered.where(timestamp_is_bad(column, ts_format)).select(batch_col).distinct()

@@ -93,7 +93,7 @@ def buildable_orders(orders: DataFrame, rules: OrderRules = OrderRules()) -> Dat
     """Lines that pass the filters, without batches that hold an unparseable timestamp among them."""
     filtered = filter_orders(orders, rules)
     # One row per failing batch day; bounded by the number of batches.
-    failed = bad_timestamp_batches(filtered)
+    failed = bad_timestamp_batches(filtered, ts_format=rules.timestamp_format)
     return filtered.join(F.broadcast(failed), BATCH, "left_anti")
 
 
@@ -110,7 +110,7 @@ def clean_orders(orders: DataFrame, rules: OrderRules = OrderRules(), strict: bo
     """
     filtered = filter_orders(orders, rules) if strict else buildable_orders(orders, rules)
     df = bucket_status(filtered, rules.valid_status_values, other=rules.unknown_status)
-    df = derive_order_columns(df, strict=strict)
+    df = derive_order_columns(df, strict=strict, ts_format=rules.timestamp_format)
     return keep_first(df, rules.dedupe_on)
 
 

@@ -94,3 +94,35 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         "active_customers",
         "revenue",
     )
+
+
+def product_affinity(fact: DataFrame) -> DataFrame:
+    """How many customers bought both products of each pair, against what chance would give.
+
+    Pairs come from the distinct products of a customer, so even an account
+    shared by many buyers adds each pair of the catalogue once at most.
+    """
+    bought = completed(fact).dropna(subset=["customer_id", "product_id"]).select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    first = bought.select("customer_id", F.col("product_id").alias("product_a"))
+    second = bought.select("customer_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        first.join(second, "customer_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("customers_both"))
+    )
+    all_customers = bought.select(F.count_distinct("customer_id")).scalar()
+    expected = F.col("customers_a").cast("double") * F.col("customers_b")
+    return (
+        pairs.join(buyers.select(F.col("product_id").alias("product_a"), F.col("n").alias("customers_a")), "product_a")
+        .join(buyers.select(F.col("product_id").alias("product_b"), F.col("n").alias("customers_b")), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "customers_both",
+            "customers_a",
+            "customers_b",
+            (F.col("customers_both") * all_customers / expected).alias("lift"),
+        )
+    )

@@ -171,3 +171,25 @@ def price_deviation(fact: DataFrame, dim_products: DataFrame, batch_col: str = B
             F.max("_ratio").alias("max_ratio"),
         )
     )
+
+
+def stale_batches(counts: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """Compare when each batch of a table was last ingested with when its newest file arrived.
+
+    ``counts`` holds the ``records`` of every ``table_name`` and ``batch_date``.
+    A batch that was never ingested has no rows in Bronze, so none are stale.
+    """
+    at = F.col("logged_at")
+    logged = landing_log.groupBy("table_name", "batch_date").agg(
+        F.max(F.when(F.col("event") == "ingested", at)).alias("ingested_at"),
+        F.max(F.when(F.col("event") == "delivered", at)).alias("newest_drop"),
+    )
+    rows = F.when(F.col("ingested_at").isNotNull(), F.col("records")).otherwise(0)
+    return counts.join(logged, ["table_name", "batch_date"], "left").select(
+        "table_name",
+        "batch_date",
+        rows.alias("bronze_rows"),
+        "ingested_at",
+        "newest_drop",
+        F.when(F.col("newest_drop") > F.col("ingested_at"), rows).otherwise(0).alias("stale_rows"),
+    )

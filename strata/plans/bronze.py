@@ -116,7 +116,7 @@ def land_drops(
 
 
 def read_bronze(lake: Lake, table: str, batches: Sequence[str] | None = None) -> DataFrame:
-    """A configured Bronze table in the layout of a raw drop (batch_date, source_file, line_no).
+    """A Bronze table in the layout of a raw drop (batch_date, source_file, line_no).
 
     Columns that upstream added follow the known ones; a column absent from a
     partition reads as null.  With ``batches`` only their partitions are read,
@@ -126,7 +126,7 @@ def read_bronze(lake: Lake, table: str, batches: Sequence[str] | None = None) ->
     df = stored.read(stored.discovered_schema(batches))
     if batches is not None:
         df = df.where(F.col("_batch_date").isin(*batches))
-    known = drops.BY_SHORT_NAME[table].data_columns
+    known = drops.BY_SHORT_NAME[table].data_columns if table in drops.BY_SHORT_NAME else ()
     df = ensure_columns(df, known)
     return df.select(
         *known,

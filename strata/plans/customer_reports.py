@@ -31,3 +31,8 @@ def channel_sales_mix(spark: SparkSession, drops_dir: str) -> DataFrame:
     Batches from before the channel column have null channels, which are left out.
     """
     return marts.channel_sales(silver_views(spark, drops_dir).fact_with(customers=False, products=False))
+
+
+def product_affinity(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, over every batch."""
+    return customers.product_affinity(silver_views(spark, drops_dir).fact_with(customers=False, products=False))

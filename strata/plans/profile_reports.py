@@ -110,3 +110,16 @@ def rejected_order_lines(spark: SparkSession, drops_dir: str, rules: SilverRules
         "channel",
         "reason",
     )
+
+
+def bronze_reingest_audit(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Rows per raw table and batch that were ingested before the batch's newest file arrived."""
+    log = spark.read.parquet(f"{drops_dir.rstrip('/')}/landing_log.parquet")
+    counts = [
+        drops.read_raw(spark, drops_dir, spec)
+        .groupBy("batch_date")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .withColumn("table_name", F.lit(spec.short_name))
+        for spec in (*drops.DROPS.values(), drops.RETURN_DROPS)
+    ]
+    return profiles.stale_batches(_union(counts), log)

@@ -46,7 +46,7 @@ def batch_outcomes(orders: DataFrame, rules: SilverRules = DEFAULT_RULES) -> lis
         passes = passes & F.col(c).isNotNull()
     passes = F.coalesce(passes & (lenient_double("quantity") >= F.lit(float(o.min_quantity))), F.lit(False))
     agg = orders.groupBy("batch_date").agg(
-        F.max(passes & timestamp_is_bad("order_ts")).alias("failed"),
+        F.max(passes & timestamp_is_bad("order_ts", o.timestamp_format)).alias("failed"),
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(passes).alias("kept"),
     )

@@ -151,4 +151,27 @@ gated_mart_sizes AS (
   SELECT 'top_products', count(*) FROM (
     SELECT DISTINCT product_id, product_name, category FROM gated_fact
     WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL)
+),
+returns_ranked AS (
+  SELECT *, try_strptime(returned_at, '%d/%m/%Y %H:%M') AS returned_ts,
+    row_number() OVER (PARTITION BY batch_date, return_id ORDER BY source_file, line_no,
+      order_id NULLS FIRST, quantity NULLS FIRST, refund_amount NULLS FIRST, returned_at NULLS FIRST,
+      reason NULLS FIRST, carrier NULLS FIRST) AS place,
+    bool_or(returned_at IS NOT NULL AND try_strptime(returned_at, '%d/%m/%Y %H:%M') IS NULL)
+      OVER (PARTITION BY batch_date) AS failed
+  FROM (
+  SELECT batch_date, source_file, line_no,
+    CASE WHEN return_id IN ({null_tokens}) THEN NULL ELSE return_id END AS return_id,
+    CASE WHEN order_id IN ({null_tokens}) THEN NULL ELSE order_id END AS order_id,
+    CASE WHEN quantity IN ({null_tokens}) THEN NULL ELSE quantity END AS quantity,
+    CASE WHEN refund_amount IN ({null_tokens}) THEN NULL ELSE refund_amount END AS refund_amount,
+    CASE WHEN returned_at IN ({null_tokens}) THEN NULL ELSE returned_at END AS returned_at,
+    CASE WHEN reason IN ({null_tokens}) THEN NULL ELSE reason END AS reason,
+    CASE WHEN carrier IN ({null_tokens}) THEN NULL ELSE carrier END AS carrier
+  FROM return_drops
+  )
+  WHERE return_id IS NOT NULL AND order_id IS NOT NULL
+),
+clean_returns AS (
+  SELECT * FROM returns_ranked WHERE place = 1 AND NOT failed
 )

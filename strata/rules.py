@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from strata.functions.timestamps import DEFAULT_FORMAT
+
 
 @dataclass(frozen=True)
 class OrderRules:
@@ -20,6 +22,7 @@ class OrderRules:
     min_quantity: float = 1.0
     dedupe_on: tuple[str, ...] = ("order_id",)
     unknown_status: str = "UNKNOWN"
+    timestamp_format: str = DEFAULT_FORMAT
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,20 @@ class ProductRules:
     dedupe_on: tuple[str, ...] = ("product_id",)
 
 
+@dataclass(frozen=True)
+class SourceRules:
+    """How the drops of a further source become its Silver table; all other columns stay text."""
+
+    table: str
+    drop_null_columns: tuple[str, ...]
+    dedupe_on: tuple[str, ...]
+    timestamp_column: str
+    timestamp_format: str = DEFAULT_FORMAT
+
+
+RETURNS = SourceRules("returns", ("return_id", "order_id"), ("return_id",), "returned_at", "dd/MM/yyyy HH:mm")
+
+
 @dataclass(frozen=True)
 class SilverRules:
     orders: OrderRules = field(default_factory=OrderRules)

@@ -41,6 +41,13 @@ CUSTOMER_DROPS = DropSpec(
 )
 PRODUCT_DROPS = DropSpec("product_drops", "products", "product_id", ("product_id", "product_name", "category", "unit_price"))
 
+RETURN_DROPS = DropSpec(
+    "return_drops",
+    "returns",
+    "return_id",
+    ("return_id", "order_id", "quantity", "refund_amount", "returned_at", "reason", "carrier"),
+)
+
 DROPS: dict[str, DropSpec] = {s.stored_name: s for s in (ORDER_DROPS, CUSTOMER_DROPS, PRODUCT_DROPS)}
 BY_SHORT_NAME: dict[str, DropSpec] = {s.short_name: s for s in (ORDER_DROPS, CUSTOMER_DROPS, PRODUCT_DROPS)}
 

@@ -101,9 +101,11 @@ def read_landed_orders(lake: Lake) -> DataFrame:
 def candidate_lines(raw: DataFrame, rules: OrderRules = DEFAULT_RULES.orders) -> tuple[DataFrame, DataFrame]:
     """Filtered, typed order lines of a micro-batch, and the batches they make fail."""
     filtered = conform.filter_orders(drops.read_tokens(raw), rules)
-    failed = cleaning.bad_timestamp_batches(filtered)
+    failed = cleaning.bad_timestamp_batches(filtered, ts_format=rules.timestamp_format)
     lines = cleaning.derive_order_columns(
-        cleaning.bucket_status(filtered, rules.valid_status_values, other=rules.unknown_status), strict=False
+        cleaning.bucket_status(filtered, rules.valid_status_values, other=rules.unknown_status),
+        strict=False,
+        ts_format=rules.timestamp_format,
     )
     return lines, failed
 

@@ -11,7 +11,7 @@ import duckdb
 
 def duckdb_rows(drops_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in ("order_drops", "customer_drops", "product_drops"):
+    for t in ("order_drops", "customer_drops", "product_drops", "return_drops", "landing_log"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{drops_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

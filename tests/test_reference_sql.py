@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 
-from strata.plans import cleaning_reports, customer_reports, mart_reports, profile_reports, quality_reports
+from strata.plans import cleaning_reports, customer_reports, mart_reports, profile_reports, quality_reports, returns_reports
 from strata.plans.reference_sql import reference_sql
 
 PLANS = {
@@ -37,6 +37,10 @@ PLANS = {
     "sales_by_home_city": customer_reports.sales_by_home_city,
     "customer_cohort_retention": customer_reports.customer_cohort_retention,
     "channel_sales_mix": customer_reports.channel_sales_mix,
+    "product_affinity": customer_reports.product_affinity,
+    "bronze_reingest_audit": profile_reports.bronze_reingest_audit,
+    "returns_source_build": returns_reports.returns_source_build,
+    "net_sales_after_returns": returns_reports.net_sales_after_returns,
     "rejected_order_lines": profile_reports.rejected_order_lines,
 }
 
