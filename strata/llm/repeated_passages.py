@@ -9,8 +9,9 @@ again to double the length until it reaches the passage length.
 Not every start is sorted.  Equal passages have the same smallest bucket
 number among the short strings inside them, so neighbouring starts with the
 same smallest number form one region, and whole regions are sorted by it.
-Regions alone in their bucket are done.  Regions that equal an earlier one are
-repeats.  The few others are refined down to single starts on their bytes.
+Regions alone in their bucket are done, unless they hold a passage twice, as
+short periods do.  Regions that equal an earlier one are repeats.  The few
+others are refined down to single starts on their bytes.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     ``kept`` (the remaining bytes).
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    regions = texts.mapInArrow(_regions(length), "bucket long, content long, id long, start long, starts int")
+    regions = texts.mapInArrow(_regions(length), "bucket long, content long, id long, start long, starts int, periodic boolean")
     regions = regions.repartition("bucket").sortWithinPartitions("bucket", "content", "id", "start")
     sorted_out = staged(regions.mapInArrow(_compare_regions, "bucket long, id long, start long, starts int, repeated boolean"), "regions")
 
@@ -132,32 +133,48 @@ def _regions(length: int):
                         pa.array(ids[row]),
                         pa.array(start + low - offsets[row]),
                         pa.array((end - start).astype(np.int32)),
+                        pa.array(_periodic(passages, start, end)),
                     ],
-                    names=["bucket", "content", "id", "start", "starts"],
+                    names=["bucket", "content", "id", "start", "starts", "periodic"],
                 )
 
     return cut
 
 
+def _periodic(passages: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each region holds a passage twice.
+
+    Sorts the passage numbers by region.  Their 44 upper bits do: regions that
+    are marked by chance are compared in vain, but come to no harm.
+    """
+    starts = end - start
+    region = np.repeat(np.arange(len(start)), starts)
+    place = np.arange(len(region)) + np.repeat(start - (np.cumsum(starts) - starts), starts)
+    keyed = np.sort((region.astype(np.uint64) << np.uint64(44)) | (passages[place] >> np.uint64(20)))
+    periodic = np.zeros(len(start), bool)
+    periodic[(keyed[1:][keyed[1:] == keyed[:-1]] >> np.uint64(44)).astype(np.int64)] = True
+    return periodic
+
+
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark regions that equal an earlier one, and pass on the first of each where a bucket holds several.
+    """Mark regions that equal an earlier one, and pass on the first of each where a bucket holds several or the region repeats itself.
 
     Holds one region back, since the next rows tell whether its bucket has others.
     """
-    names = ["bucket", "content", "id", "start", "starts"]
+    names = ["bucket", "content", "id", "start", "starts", "periodic"]
     out = ["bucket", "id", "start", "starts"]
-    held = np.zeros((5, 0), np.int64)  # the first region of the content seen last
+    held = np.zeros((6, 0), np.int64)  # the first region of the content seen last
     known_apart = False
 
     def rows(values: np.ndarray, repeated: bool) -> pa.RecordBatch:
-        bucket, _, ident, start, starts = values
+        bucket, _, ident, start, starts, _ = values
         marks = pa.array(np.full(values.shape[1], repeated))
         return pa.record_batch([pa.array(bucket), pa.array(ident), pa.array(start), pa.array(starts.astype(np.int32)), marks], names=[*out, "repeated"])
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])
+        values = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names])
         values = np.concatenate([held, values], axis=1)
         first = np.ones(values.shape[1], bool)
         first[1:] = (values[:2, 1:] != values[:2, :-1]).any(axis=0)
@@ -169,6 +186,7 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         buckets = values[0, heads]
         same = np.append(buckets[1:] == buckets[:-1], False)
         apart = same | np.concatenate([[known_apart and held.shape[1] > 0], same[:-1]])
+        apart |= values[5, heads] > 0
         held, known_apart = values[:, heads[-1:]], bool(apart[-1])
         if apart[:-1].any():
             yield rows(values[:, heads[:-1][apart[:-1]]], False)

@@ -50,6 +50,11 @@ def test_matches_brute_force(spark):
     compare(spark, sample(random.Random(5), 80))
 
 
+def test_lone_periodic_texts(spark):
+    for rows in ([(1, "are " * 28 + "a")], [(1, "x" * 199)], [(1, "und " * 75 + "und")], [(1, "one two " * 20), (2, "one two " * 20)]):
+        compare(spark, rows)
+
+
 def test_crowded_buckets_and_slices(spark, monkeypatch):
     monkeypatch.setattr("strata.llm.repeated_passages.BUCKET_REGIONS", 3)
     compare(spark, sample(random.Random(6), 60))
