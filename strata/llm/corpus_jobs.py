@@ -43,14 +43,32 @@ def near_duplicate_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Places of all documents in sequences of 4,096 tokens."""
-    return pack_texts(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    """Places of all documents in sequences of 4,096 tokens, near copies in different ones."""
+    documents = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    return pack_texts(documents, clusters=near_copy_clusters(documents))
+
+
+def near_copy_clusters(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cluster`` of documents whose sets of five-word shingles are 80 % alike, in any case of letters.
+
+    Texts without words are in no cluster.
+    """
+    groups = near_duplicate_groups(documents.select("doc_id", F.lower("text").alias("text")), words=5, percent=80)
+    return groups.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+
 
+def pack_texts(documents: DataFrame, vocabulary: bytes | None = None, clusters: DataFrame | None = None) -> DataFrame:
+    """Pack texts by their number of tokens, with an end token each.
 
-def pack_texts(documents: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
-    """Pack texts by their number of tokens, with an end token each; copies that differ in case only are one cluster."""
+    ``clusters`` names the documents to keep apart.  Those it leaves out, or
+    all without it, are kept apart from copies that differ in case only.
+    """
     counted = token_counts(documents, vocabulary or read_vocabulary(), keep=["source"])
-    return pack_documents(counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens"), "source", F.col("content").alias("cluster")))
+    cluster = F.col("content")
+    if clusters is not None:
+        counted = counted.join(clusters.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
+        cluster = F.coalesce("cluster", "content")
+    return pack_documents(counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens"), "source", cluster.alias("cluster")))
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from tokenizers import Tokenizer, models, pre_tokenizers
+
+from strata.llm.corpus_jobs import packed_documents
 from strata.llm.decontamination import ItemFinder, contaminated_documents, drop_contaminated, within_distance
 from strata.llm.packing import pack_documents
 
@@ -84,6 +87,22 @@ def test_packing_keeps_every_token_and_no_conflict(spark, monkeypatch):
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens long, source string, cluster long")).count() == 0
 
 
+def test_near_copies_lie_in_different_sequences(spark, monkeypatch, tmp_path):
+    """Made-up texts, and a made-up vocabulary in which every word is one token."""
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    monkeypatch.setattr("strata.llm.corpus_jobs.read_vocabulary", lambda: tokenizer.to_str().encode())
+    words = [f"é{k}" for k in range(200)]
+    other = " ".join(f"w{k}" for k in range(200))
+    rows = [(1, " ".join(words), "a"), (2, " ".join([*words[:-1], "end"]), "b"), (3, " ".join(words).upper(), "c"), (4, other, "d"), (5, " \n", "e"), (6, " \n", "f"), (7, None, "g")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = packed_documents(spark, str(tmp_path)).collect()
+    bins = {p.doc_id: p.bin_id for p in placed}
+    assert len(placed) == len(bins) == len(rows)
+    assert len({bins[1], bins[2], bins[3]}) == 3 and bins[5] != bins[6]
+    assert len(set(bins.values())) == 3
+
+
 def test_items_with_repeated_pieces_are_found_as_by_brute_force():
     dice = random.Random(5)
     held = 0
