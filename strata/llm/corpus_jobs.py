@@ -14,8 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.centroids import cluster_vectors
 from strata.llm.decontamination import contaminated_documents
 from strata.llm.language import TrigramModel, fit_trigrams, identify_languages
+from strata.llm.license_notices import find_licenses
 from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.packing import pack_documents
@@ -120,3 +122,13 @@ def documents_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame
 def page_articles(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article text of every page."""
     return extract_page_texts(spark.read.parquet(f"{corpus_dir}/pages.parquet"))
+
+
+def embedding_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Eight clusters of embeddings after ten rounds."""
+    return cluster_vectors(spark.read.parquet(f"{corpus_dir}/embeddings.parquet"), clusters=8, rounds=10)
+
+
+def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licenses that every document names or gives notice of."""
+    return find_licenses(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
