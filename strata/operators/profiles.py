@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum
 from strata.functions.numbers import lenient_double
-from strata.functions.timestamps import timestamp_is_bad
+from strata.functions.timestamps import DEFAULT_FORMAT, timestamp_is_bad
 from strata.operators.marts import COMPLETED
 
 BATCH = "batch_date"
@@ -61,7 +61,9 @@ def populated_columns(null_profile: DataFrame) -> DataFrame:
     )
 
 
-def batch_outcome(orders: DataFrame, required: Sequence[str], min_quantity: float, batch_col: str = BATCH) -> DataFrame:
+def batch_outcome(
+    orders: DataFrame, required: Sequence[str], min_quantity: float, batch_col: str = BATCH, ts_format: str = DEFAULT_FORMAT
+) -> DataFrame:
     """Per batch of raw order lines: whether its Silver build fails on a timestamp.
 
     A line counts only if it passes the required-column and quantity filters;
@@ -71,7 +73,7 @@ def batch_outcome(orders: DataFrame, required: Sequence[str], min_quantity: floa
     for c in required:
         passes = passes & F.col(c).isNotNull()
     passes = passes & (lenient_double("quantity") >= F.lit(float(min_quantity)))
-    bad = F.coalesce(passes, F.lit(False)) & timestamp_is_bad("order_ts")
+    bad = F.coalesce(passes, F.lit(False)) & timestamp_is_bad("order_ts", ts_format)
     return orders.groupBy(batch_col).agg(F.max(bad).alias("failed"))
 
 

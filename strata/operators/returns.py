@@ -13,12 +13,16 @@ from strata.operators.marts import completed
 from strata.rules import SourceRules
 
 
+def failed_batches(drop: DataFrame, rules: SourceRules) -> DataFrame:
+    """Batches with an unparseable timestamp in a complete record, one row each."""
+    return bad_timestamp_batches(drop_missing(drop, rules.drop_null_columns), rules.timestamp_column, ts_format=rules.timestamp_format)
+
+
 def clean_source(drop: DataFrame, rules: SourceRules) -> DataFrame:
     """First complete record per batch and key, without batches that hold an unparseable timestamp."""
     complete = drop_missing(drop, rules.drop_null_columns)
-    # One row per failing batch day; bounded by the number of batches.
-    failed = bad_timestamp_batches(complete, rules.timestamp_column, ts_format=rules.timestamp_format)
-    kept = keep_first(complete.join(F.broadcast(failed), BATCH, "left_anti"), rules.dedupe_on)
+    # Bounded by the number of batches.
+    kept = keep_first(complete.join(F.broadcast(failed_batches(drop, rules)), BATCH, "left_anti"), rules.dedupe_on)
     parsed = try_parse_timestamp_ntz(rules.timestamp_column, rules.timestamp_format)
     return kept.withColumn(rules.timestamp_column, parsed)
 

@@ -109,11 +109,7 @@ class MartMerger:
             if self.replaced.exists():
                 previous = self.replaced.read(old.schema).where(F.col("batch_date").isin(*again)).select(*keys)
         # Batches without any contribution row still replace their partition, empty.
-        self.contrib.replace_partitions(new.sortWithinPartitions(*keys))
-        present = {r["batch_date"] for r in new.select("batch_date").distinct().collect()}
-        empty = [b for b in batches if b not in present]
-        if empty:
-            self.contrib.replace_partitions(new.limit(0), empty_batches=empty)
+        self.contrib.replace_partitions(new.sortWithinPartitions(*keys), batches)
         affected = self._contributions().where(in_scope).select(*keys)
         if previous is not None:
             affected = affected.unionByName(previous)
@@ -129,7 +125,7 @@ class MartMerger:
         merged.write.mode("overwrite").parquet(self.slot_path(version))
         self.log_table.replace_partitions(self.spark.createDataFrame([(version, b) for b in batches], LOG_SCHEMA))
         if previous is not None:
-            self.replaced.replace_partitions(new.select("batch_date", *keys).limit(0), empty_batches=again)
+            self.replaced.replace_partitions(new.select("batch_date", *keys).limit(0), again)
         for b in batches:
             versions[b] = version
         log.info("merged batch_date(s) %s into %s as version %d", ", ".join(batches), spec.mart, version)

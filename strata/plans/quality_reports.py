@@ -37,7 +37,7 @@ def check_unique_dim_customers(spark: SparkSession, drops_dir: str) -> DataFrame
 
 def quality_gate_report(spark: SparkSession, drops_dir: str) -> DataFrame:
     views = silver_views(spark, drops_dir)
-    return quality.gate_report(views.fact_with(customers=False, products=False), views.customers)
+    return quality.gate_report(views.fact_with(customers=False, products=False), views.customers, views.successful_batches)
 
 
 def quality_gate_verdict(spark: SparkSession, drops_dir: str) -> DataFrame:

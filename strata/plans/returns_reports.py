@@ -16,13 +16,17 @@ from strata.sources.lake import Lake
 def build_source(spark: SparkSession, lake: Lake, drop: DataFrame, rules: SourceRules) -> DataFrame:
     """Land a source in Bronze and build its Silver table, which is returned.
 
-    A batch with an unparseable timestamp replaces nothing in Silver.
+    A batch with an unparseable timestamp replaces nothing in Silver; one
+    without a complete record gets an empty partition.
     """
     landed = bronze.land_table(spark, drop, lake, rules.table)
     stored = drops.read_tokens(bronze.read_bronze(lake, rules.table, landed.landed_batches))
     silver = lake.silver(rules.table)
-    silver.replace_partitions(returns.clean_source(stored, rules))
-    return silver.read()
+    # One row per failing batch day.
+    failed = {r[0] for r in returns.failed_batches(stored, rules).collect()}
+    built = returns.clean_source(stored, rules)
+    silver.replace_partitions(built, [b for b in landed.landed_batches if b not in failed])
+    return silver.read() if silver.exists() else silver.read(built.schema)
 
 
 def returns_source_build(spark: SparkSession, drops_dir: str) -> DataFrame:

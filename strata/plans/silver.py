@@ -4,7 +4,8 @@ All pending batches are built in one set of jobs.  First one aggregation over
 the order lines decides, per batch, whether the build fails (an unparseable
 timestamp on a line that passed the filters) and whether any line survives.
 Failed batches are left out and replace nothing; the fact is written before
-the dimensions; a batch with no surviving line gets an empty fact partition.
+the dimensions; every other batch replaces its three partitions, by empty ones
+where nothing is left.
 """
 
 from __future__ import annotations
@@ -84,13 +85,12 @@ def build_silver(
     dim_c = conform.clean_customers(customers.where(only_ok), rules.customers)
     dim_p = conform.clean_products(products.where(only_ok), rules.products)
     fact = conform.conform_fact(clean, dim_c, dim_p)
-    empty = [o.batch_date for o in outcomes if not o.failed and o.rows_kept_by_filters == 0]
     # The fact goes first: a failure while writing it leaves every table as it was.
-    lake.silver(FACT).replace_partitions(fact, empty_batches=empty)
+    lake.silver(FACT).replace_partitions(fact, ok)
     run_concurrently(
         [
-            lambda: lake.silver(DIM_CUSTOMERS).replace_partitions(conform.known_first(dim_c, conform.DIM_CUSTOMER_COLUMNS)),
-            lambda: lake.silver(DIM_PRODUCTS).replace_partitions(conform.known_first(dim_p, conform.DIM_PRODUCT_COLUMNS)),
+            lambda: lake.silver(DIM_CUSTOMERS).replace_partitions(conform.known_first(dim_c, conform.DIM_CUSTOMER_COLUMNS), ok),
+            lambda: lake.silver(DIM_PRODUCTS).replace_partitions(conform.known_first(dim_p, conform.DIM_PRODUCT_COLUMNS), ok),
         ]
     )
     written = lake.silver(FACT).row_counts().where(only_ok)

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import conform
+from strata.operators import conform, profiles
 from strata.rules import DEFAULT_RULES, SilverRules
 from strata.sources import drops
 
@@ -28,6 +28,14 @@ class SilverViews:
         lines = conform.buildable_orders(drops.read_orders(self._spark, self._dir), self._rules.orders)
         return lines.select("batch_date").distinct()
 
+    @cached_property
+    def successful_batches(self) -> DataFrame:
+        """Batches whose build succeeds, those that cleaning leaves empty included; one row per batch day."""
+        o = self._rules.orders
+        lines = drops.read_orders(self._spark, self._dir)
+        outcome = profiles.batch_outcome(lines, o.drop_null_columns, o.min_quantity, ts_format=o.timestamp_format)
+        return outcome.where("NOT failed").select("batch_date")
+
     @cached_property
     def orders(self) -> DataFrame:
         return conform.clean_orders(drops.read_orders(self._spark, self._dir), self._rules.orders)

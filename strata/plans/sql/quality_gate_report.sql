@@ -1,17 +1,20 @@
 SELECT *, violations = 0 AS passed FROM (
-  SELECT batch_date, 'fact_orders' AS table_name, 'not_null' AS check_name,
+  SELECT b.batch_date, 'fact_orders' AS table_name, 'not_null' AS check_name,
     'order_id,customer_id,product_id' AS column_name,
-    count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL OR product_id IS NULL) AS violations
-  FROM fact_orders GROUP BY batch_date
+    (SELECT count(*) FROM fact_orders f WHERE f.batch_date = b.batch_date
+      AND (order_id IS NULL OR customer_id IS NULL OR product_id IS NULL)) AS violations
+  FROM successful_batches b
   UNION ALL
-  SELECT batch_date, 'fact_orders', 'unique', 'order_id', count(*) - count(DISTINCT coalesce(order_id, chr(0)))
-  FROM fact_orders GROUP BY batch_date
+  SELECT b.batch_date, 'fact_orders', 'unique', 'order_id',
+    (SELECT count(*) - count(DISTINCT coalesce(order_id, chr(0))) FROM fact_orders f WHERE f.batch_date = b.batch_date)
+  FROM successful_batches b
   UNION ALL
-  SELECT batch_date, 'fact_orders', 'positive', 'quantity', count(*) FILTER (WHERE quantity <= 0)
-  FROM fact_orders GROUP BY batch_date
+  SELECT b.batch_date, 'fact_orders', 'positive', 'quantity',
+    (SELECT count(*) FROM fact_orders f WHERE f.batch_date = b.batch_date AND quantity <= 0)
+  FROM successful_batches b
   UNION ALL
   SELECT b.batch_date, 'dim_customers', 'unique', 'customer_id',
     coalesce((SELECT count(*) - count(DISTINCT coalesce(c.customer_id, chr(0))) FROM clean_customers c
               WHERE c.batch_date = b.batch_date), 0)
-  FROM (SELECT DISTINCT batch_date FROM fact_orders) b
+  FROM successful_batches b
 )

@@ -33,6 +33,9 @@ orders_kept AS (
 failed_batches AS (
   SELECT DISTINCT batch_date FROM orders_kept WHERE order_ts IS NOT NULL AND ts_parsed IS NULL
 ),
+successful_batches AS (
+  SELECT DISTINCT batch_date FROM order_drops WHERE batch_date NOT IN (SELECT batch_date FROM failed_batches)
+),
 orders_ranked AS (
   SELECT k.*, row_number() OVER (PARTITION BY batch_date, order_id ORDER BY source_file, line_no,
       customer_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST,
@@ -119,7 +122,9 @@ gate_verdicts AS (
     SELECT batch_date, count(*) FILTER (WHERE quantity <= 0) = 0 FROM fact_orders GROUP BY batch_date
     UNION ALL
     SELECT batch_date, count(*) = count(DISTINCT coalesce(customer_id, chr(0))) FROM clean_customers
-    WHERE batch_date IN (SELECT batch_date FROM fact_orders) GROUP BY batch_date
+    WHERE batch_date IN (SELECT batch_date FROM successful_batches) GROUP BY batch_date
+    UNION ALL
+    SELECT batch_date, TRUE FROM successful_batches
   ) GROUP BY batch_date
 ),
 mart_sizes AS (

@@ -27,7 +27,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -67,11 +67,13 @@ class Table:
         return f"{self.path}/{self.partition_col}={batch}"
 
     # -- writing ---------------------------------------------------------------
-    def replace_partitions(self, df: DataFrame, empty_batches: Iterable[str] = (), rebalance: bool = True) -> None:
+    def replace_partitions(self, df: DataFrame, batches: Iterable[str] = (), rebalance: bool = True) -> None:
         """Replace the partitions of every batch present in ``df``, leaving all others.
 
-        ``empty_batches`` are batches whose new content is known to be empty:
-        each is replaced by an empty partition with the table's schema.
+        ``batches`` are those that ``df`` is the whole new content of.  One of
+        them without a row is replaced by an empty partition with the table's
+        schema, so its old rows go too.  Which ones had rows is noted while
+        they are written.
 
         With ``rebalance`` the rows are first redistributed by batch with
         Spark's rebalance hint: adaptive execution then sizes the output
@@ -81,6 +83,9 @@ class Table:
         """
         if rebalance:
             df = df.hint("rebalance", self.partition_col)
+        written = Observation()
+        if batches:
+            df = df.observe(written, F.collect_set(self.partition_col).alias("batches"))
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -88,7 +93,7 @@ class Table:
             .parquet(self.path)
         )
         data_schema = StructType([f for f in df.schema.fields if f.name != self.partition_col])
-        for batch in empty_batches:
+        for batch in sorted(set(batches) - set(written.get["batches"])) if batches else ():
             self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(self.partition_path(batch))
 
     # -- reading ---------------------------------------------------------------

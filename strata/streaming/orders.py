@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,9 +114,10 @@ def candidate_lines(raw: DataFrame, rules: OrderRules = DEFAULT_RULES.orders) ->
 class CleanOrdersSink:
     """``foreachBatch`` sink keeping the Silver clean-order table current.
 
-    State lives in two lake tables: ``stream_clean_orders`` (lines with their
-    file position, one folder per micro-batch) and ``stream_failed_batches``
-    (batches whose build fails).  Folders are named by micro-batch number, so
+    State lives in three lake tables: ``stream_clean_orders`` (lines with their
+    file position, one folder per micro-batch), ``stream_delivered_batches``
+    (the batch days of each micro-batch) and ``stream_failed_batches`` (batches
+    whose build fails).  Folders are named by micro-batch number, so
     a table belongs to one streaming checkpoint.  ``on_batches_changed`` is
     called with the batch dates each micro-batch touched, once it is stored.
     """
@@ -129,8 +131,17 @@ class CleanOrdersSink:
         self.lake, self.rules, self.spark = lake, rules, lake.spark
         self.table = Table(self.spark, f"{lake.root}/silver/stream_clean_orders", "batch_date")
         self.failed = Table(self.spark, f"{lake.root}/silver/stream_failed_batches", "batch_date")
+        self.delivered_path = f"{lake.root}/silver/stream_delivered_batches"
         self.on_batches_changed = on_batches_changed
 
+    def delivered_batches(self) -> set[str]:
+        """Batch days of all micro-batches, those without a valid line included."""
+        try:
+            days = self.spark.read.schema("batch_date string").parquet(self.delivered_path)
+        except AnalysisException:
+            return set()
+        return {r["batch_date"] for r in days.distinct().collect()}
+
     def failed_batches(self) -> set[str]:
         if not self.failed.exists():
             return set()
@@ -162,6 +173,8 @@ class CleanOrdersSink:
             )
             for b in newly_failed:
                 log.error("stream: batch_date=%s fails Silver (unparseable order_ts); its lines are withdrawn", b)
+        delivered = micro_batch.select("batch_date").distinct().coalesce(1)
+        delivered.write.mode("overwrite").parquet(f"{self.delivered_path}/micro_batch={epoch_id}")
         first = cleaning.keep_first(lines, self.rules.dedupe_on).hint("rebalance", "batch_date")
         (
             first.write.mode("overwrite")
@@ -169,7 +182,7 @@ class CleanOrdersSink:
             .partitionBy("batch_date")
             .parquet(f"{self.table.path}/micro_batch={epoch_id}")
         )
-        return sorted(r[0] for r in micro_batch.select("batch_date").distinct().collect())
+        return sorted(r[0] for r in self.spark.read.schema("batch_date string").parquet(f"{self.delivered_path}/micro_batch={epoch_id}").collect())
 
     def clean_orders(self) -> DataFrame:
         """The current clean-order lines, without failed batches, in clean-order layout."""

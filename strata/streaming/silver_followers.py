@@ -55,10 +55,7 @@ class GateFollower:
 
     def _seen(self) -> set[str]:
         """Batches the stream has delivered so far, from durable state (survives restarts)."""
-        seen = set(self.sink.failed_batches())
-        if self.sink.table.exists():
-            seen |= {r["batch_date"] for r in self.sink.table.row_counts().collect()}
-        return seen
+        return self.sink.delivered_batches()
 
     def _gated_batches(self) -> set[str]:
         if not self.verdicts.exists():
@@ -76,7 +73,7 @@ class GateFollower:
             return
         fact = batches_fact(self.sink, self.customers, self.products, todo)
         dims = self.customers.where(F.col("batch_date").isin(*todo))
-        verdicts = quality.gate_verdict(quality.gate_report(fact, dims))
+        verdicts = quality.gate_verdict(quality.gate_report(fact, dims, self.sink.spark.createDataFrame([(b,) for b in todo], "batch_date string")))
         # One row per complete batch; a handful per micro-batch.
         rows = [(r["failed_checks"], r["passed"], r["batch_date"]) for r in verdicts.collect()]
         for failed_checks, passed, b in rows:

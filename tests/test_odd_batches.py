@@ -72,7 +72,7 @@ def test_large_amounts_leave_others_as_they_are(spark):
 
 def test_customers_of_an_empty_batch_are_checked(spark):
     lake = Lake(spark, new_run_dir(spark, "odd"))
-    lake.silver(FACT).replace_partitions(fact_rows(spark, []), empty_batches=["2026-05-01"])
+    lake.silver(FACT).replace_partitions(fact_rows(spark, []), batches=["2026-05-01"])
     schema = spark.createDataFrame([], conform.DIM_CUSTOMER_SCHEMA).schema
     twice = [tuple({"batch_date": "2026-05-01", "customer_id": "C1"}.get(f.name) for f in schema)] * 2
     lake.silver(DIM_CUSTOMERS).replace_partitions(spark.createDataFrame(twice, schema))
