@@ -5,30 +5,29 @@ gates them and refreshes Gold only when the gate passes.  Silver is written
 before the gate, so a batch that failed its gate still enters Gold at the
 next passing run, which reads all Silver history.
 
-A backfill processes pending dates in ascending chunks.  Each chunk runs the
-same steps as the daily run for all its dates together (one job per layer
-instead of one per date) and refreshes Gold through the last date whose gate
-passed, which is exactly the state a date-by-date run leaves behind.  Dates
-are recorded as completed in a durable state table after their chunk, so a
-restarted backfill skips them and redoes only the interrupted chunk; every
-write it redoes replaces whole partitions, so nothing is duplicated.
+A backfill does the same for all pending dates in ascending order.  Dates are
+recorded as completed in a durable state table once they are, so a restarted
+backfill skips them and redoes only those that were interrupted; every write
+it redoes replaces whole partitions, so nothing is duplicated.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import conform, marts, quality
+from strata.operators import conform, marts
 from strata.operators.quality import DataQualityError
 from strata.plans import bronze, gold, silver
-from strata.plans.gate import gate_report_for, run_gate
+from strata.plans.gate import run_gate
 from strata.rules import DEFAULT_RULES, RAW_TABLES, SilverRules
 from strata.sources import drops
+from strata.sources.csv_drops import CsvDrops
 from strata.sources.lake import Lake, Table
 
 log = logging.getLogger(__name__)
@@ -55,14 +54,14 @@ def build_silver_from_bronze(
 
 def run_gated_batch(
     spark: SparkSession,
-    drops_dir: str,
+    source: str | drops.StoredDrops | CsvDrops,
     lake: Lake,
     batch: str,
     rules: SilverRules = DEFAULT_RULES,
     ingested_at: str | None = None,
 ) -> DailyRunResult:
     """Bronze, Silver, gate and (if it passes) Gold for one batch date."""
-    bronze.land_drops(spark, drops_dir, lake, [batch], RAW_TABLES, ingested_at)
+    bronze.land_drops(spark, source, lake, [batch], RAW_TABLES, ingested_at)
     (outcome,) = build_silver_from_bronze(spark, lake, [batch], rules) or [None]
     if outcome is None or outcome.failed:
         return DailyRunResult(batch, False, None, False, 0)
@@ -96,59 +95,75 @@ def _empty_marts(lake: Lake) -> dict[str, int]:
     return {name: 0 for name in marts.MART_BUILDERS}
 
 
-def all_batch_dates(spark: SparkSession, drops_dir: str) -> list[str]:
+def all_batch_dates(spark: SparkSession, source: str | drops.StoredDrops | CsvDrops) -> list[str]:
     """Every batch date of any configured drop (one row per day)."""
-    frames = [
-        drops.read_raw(spark, drops_dir, drops.BY_SHORT_NAME[t]).select("batch_date") for t in RAW_TABLES
-    ]
-    union = frames[0].unionByName(frames[1]).unionByName(frames[2]).distinct()
-    return sorted(r[0] for r in union.collect())
+    source = drops.StoredDrops(spark, source) if isinstance(source, str) else source
+    return sorted(set().union(*(source.batches(t) for t in RAW_TABLES)))
+
+
+def _build_and_gate(spark: SparkSession, source: drops.StoredDrops | CsvDrops, lake: Lake, batch: str, rules: SilverRules) -> tuple[bool, bool]:
+    """Bronze, Silver and the gate for one date: whether its Silver succeeded and its gate passed."""
+    bronze.land_drops(spark, source, lake, [batch], RAW_TABLES)
+    (outcome,) = build_silver_from_bronze(spark, lake, [batch], rules) or [None]
+    if outcome is None or outcome.failed:
+        return False, False
+    try:
+        run_gate(lake, batch)
+    except DataQualityError:
+        return True, False
+    return True, True
 
 
 def run_backfill(
     spark: SparkSession,
-    drops_dir: str,
+    source: str | drops.StoredDrops | CsvDrops,
     lake: Lake,
-    chunk_days: int = 1_000_000,
     rules: SilverRules = DEFAULT_RULES,
-    after_chunk: Callable[[list[str]], None] | None = None,
+    dates_ahead: int = 4,
+    after_date: Callable[[str], None] | None = None,
 ) -> tuple[dict[str, int], str | None]:
     """Run the gated job for every pending batch date in ascending order.
 
+    ``source`` is a folder of stored drop tables, or CSV files.  A date for
+    which a table was not delivered fails and adds nothing.  Each date has its
+    own Bronze, Silver and gate jobs, and each that passes refreshes Gold in
+    its turn from the batches up to it; ``dates_ahead`` dates are built while
+    earlier ones wait for that.
+
     Returns rows per mart and the last date whose Silver succeeded and whose
-    gate passed (None when none did).  ``after_chunk`` is called with the dates
-    of each completed chunk.
+    gate passed (None when none did).  ``after_date`` is called with each
+    completed date.
     """
+    source = drops.StoredDrops(spark, source) if isinstance(source, str) else source
+    delivered = {t: source.batches(t) for t in RAW_TABLES}
     done = completed_dates(lake)
-    pending = [d for d in all_batch_dates(spark, drops_dir) if d not in done]
-    for start in range(0, len(pending), chunk_days):
-        chunk = pending[start : start + chunk_days]
-        landed = bronze.land_drops(spark, drops_dir, lake, chunk, RAW_TABLES, fail_on_missing=False)
-        missing = {b for r in landed for b in r.missing_batches}
-        buildable = [d for d in chunk if d not in missing]
-        outcomes = build_silver_from_bronze(spark, lake, buildable, rules) if buildable else []
-        ok = [o.batch_date for o in outcomes if not o.failed]
-        verdicts: dict[str, bool] = {}
-        if ok:
-            report = gate_report_for(lake, ok)
-            for r in quality.gate_verdict(report).collect():
-                verdicts[r["batch_date"]] = bool(r["passed"])
-                if not r["passed"]:
-                    log.error("gate failed for batch_date=%s (%d checks)", r["batch_date"], r["failed_checks"])
-        results = {d: (d in set(ok), verdicts.get(d, False)) for d in chunk}
-        passed_so_far = [d for d, (_, p) in {**done, **results}.items() if p]
-        if any(p for _, p in results.values()):
-            gold.refresh_gold(lake, trigger_batch=max(passed_so_far), through_batch=max(passed_so_far))
-        _record_completed(lake, results)
-        done.update(results)
-        if after_chunk is not None:
-            after_chunk(chunk)
+
+    def build(date: str) -> tuple[bool, bool]:
+        missing = [t for t in RAW_TABLES if date not in delivered[t]]
+        if missing:
+            log.error("batch_date=%s failed: no %s drop", date, ", ".join(missing))
+            return False, False
+        return _build_and_gate(spark, source, lake, date, rules)
+
+    pending = [d for d in sorted(set().union(*delivered.values())) if d not in done]
+    with ThreadPoolExecutor(dates_ahead) as pool:
+        built = {d: pool.submit(build, d) for d in pending}
+        try:
+            for date in pending:
+                result = built.pop(date).result()
+                if result[1]:
+                    gold.refresh_gold(lake, trigger_batch=date, through_batch=date)
+                _record_completed(lake, {date: result})
+                done[date] = result
+                if after_date is not None:
+                    after_date(date)
+        finally:
+            for waiting in built.values():
+                waiting.cancel()
     passed = [d for d, (_, p) in done.items() if p]
-    last = max(passed) if passed else None
-    if last is None:
+    if not passed:
         return _empty_marts(lake), None
-    counts = {name: lake.read_mart(name).count() for name in marts.MART_BUILDERS}
-    return counts, last
+    return {name: lake.read_mart(name).count() for name in marts.MART_BUILDERS}, max(passed)
 
 
 def mart_summary(spark: SparkSession, counts: dict[str, int], through: str | None = None) -> DataFrame:

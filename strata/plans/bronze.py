@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.cleaning import ensure_columns
-from strata.plans.concurrency import run_concurrently
+from strata.concurrency import run_concurrently
 from strata.rules import RAW_TABLES
 from strata.sources import drops
+from strata.sources.csv_drops import CsvDrops
 from strata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -66,9 +67,13 @@ def land_table(
     batches: Sequence[str] | None = None,
     ingested_at: str | None = None,
     fail_on_missing: bool = True,
+    present: Iterable[str] | None = None,
 ) -> LandingResult:
     """Land the given batches (all present ones when None) of a token-read drop.
 
+    ``present`` names the batches that were delivered, where that is known;
+    otherwise it is found from the records.
+
     A requested batch without any record in the drop is a missing drop file:
     it raises :class:`MissingDropError` (or, with ``fail_on_missing=False``, is
     reported and skipped) and its Bronze partition is left as it was.
@@ -76,8 +81,9 @@ def land_table(
     ingested_at = ingested_at or utc_now_iso()
     if batches is not None:
         drop = drop.where(F.col("batch_date").isin(*batches))
-    # One row per batch day present in the drop; bounded by the number of batches.
-    present = sorted(r[0] for r in drop.select("batch_date").distinct().collect())
+    if present is None:  # one row per batch day
+        present = {r[0] for r in drop.select("batch_date").distinct().collect()}
+    present = sorted(present if batches is None else set(present) & set(batches))
     wanted = list(batches) if batches is not None else present
     missing = [b for b in wanted if b not in set(present)]
     if missing and fail_on_missing:
@@ -85,7 +91,7 @@ def land_table(
     for b in missing:
         log.error("ingest failed: no %s drop for batch_date=%s", table, b)
     # Drop files are laid out by day already: the landing stays a narrow, shuffle-free job.
-    lake.bronze(table).replace_partitions(to_bronze(drop, ingested_at), rebalance=False)
+    lake.bronze(table).replace_partitions(to_bronze(drop, ingested_at), present, rebalance=False)
     counts = lake.bronze(table).row_counts().where(F.col("_batch_date").isin(*present)).collect()
     for r in sorted(counts):
         log.info("bronze table=%s batch_date=%s rows=%d", table, r["_batch_date"], r["rows"])
@@ -94,23 +100,24 @@ def land_table(
 
 def land_drops(
     spark: SparkSession,
-    drops_dir: str,
+    source: str | drops.StoredDrops | CsvDrops,
     lake: Lake,
     batches: Sequence[str] | None = None,
     tables: Sequence[str] = RAW_TABLES,
     ingested_at: str | None = None,
     fail_on_missing: bool = True,
 ) -> list[LandingResult]:
-    """Land every configured raw table from a folder of stored drop tables.
+    """Land every configured raw table from a folder of stored drop tables, or from CSV files.
 
     The tables are independent, so their landing jobs are submitted together
     and share the cluster; any failure is raised once all have finished.
     """
     ingested_at = ingested_at or utc_now_iso()
+    source = drops.StoredDrops(spark, source) if isinstance(source, str) else source
 
     def one(short: str) -> LandingResult:
-        drop = drops.read_drop(spark, drops_dir, drops.BY_SHORT_NAME[short])
-        return land_table(spark, drop, lake, short, batches, ingested_at, fail_on_missing)
+        present = source.batches(short) if isinstance(source, CsvDrops) else None
+        return land_table(spark, source.read(short, batches), lake, short, batches, ingested_at, fail_on_missing, present)
 
     return run_concurrently([lambda s=s: one(s) for s in tables])
 

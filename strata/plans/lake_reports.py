@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import accounting, marts
 from strata.operators import merges as merge_ops
-from strata.plans import batch_runs, bronze, gold, silver
+from strata.plans import batch_runs, bronze, current_orders, gold, silver
 from strata.plans import merges as merge_jobs
 from strata.plans.cleaning_reports import DEFAULT_INGESTED_AT
 from strata.plans.silver_views import fact_orders_view
@@ -100,6 +100,12 @@ def product_revenue_merge(spark: SparkSession, drops_dir: str) -> DataFrame:
     return _merged(spark, drops_dir, merge_ops.PRODUCT_REVENUE)
 
 
+def orders_current(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Build Silver, then merge every successful batch into the table of current orders in date order."""
+    lake, outcomes = _silver_lake_with_outcomes(spark, drops_dir)
+    return current_orders.merge_all(lake, [o.batch_date for o in outcomes if not o.failed]).read()
+
+
 def silver_batch_build(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Land and build Silver for every batch; the fact read back from the lake."""
     return silver.read_fact(_silver_lake(spark, drops_dir))
@@ -152,9 +158,9 @@ def gated_daily_run(spark: SparkSession, drops_dir: str, batch: str | None = Non
     )
 
 
-def gated_backfill(spark: SparkSession, drops_dir: str, chunk_days: int = 1_000_000) -> DataFrame:
+def gated_backfill(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Run the gated job for every batch date; the Gold marts as they finally stand."""
-    counts, last = batch_runs.run_backfill(spark, drops_dir, new_lake(spark), chunk_days)
+    counts, last = batch_runs.run_backfill(spark, drops_dir, new_lake(spark))
     return batch_runs.mart_summary(spark, counts, last)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.numbers import lenient_double
 from strata.functions.timestamps import timestamp_is_bad
 from strata.operators import conform
-from strata.plans.concurrency import run_concurrently
+from strata.concurrency import run_concurrently
 from strata.rules import DEFAULT_RULES, SilverRules
 from strata.sources.lake import Lake
 

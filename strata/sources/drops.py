@@ -9,6 +9,7 @@ text of their CSV field.  File order within a batch is ascending
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,22 @@ def read_drop(spark: SparkSession, drops_dir: str, spec: DropSpec) -> DataFrame:
     return read_tokens(read_raw(spark, drops_dir, spec))
 
 
+class StoredDrops:
+    """Raw drops stored as one Parquet table each in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def batches(self, table: str) -> set[str]:
+        """The batch dates that have records of a table (one row per day)."""
+        return {r[0] for r in read_raw(self.spark, self.folder, BY_SHORT_NAME[table]).select("batch_date").distinct().collect()}
+
+    def read(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
+        """A table's records, of the given batches only, with missing-value tokens turned into nulls."""
+        drop = read_drop(self.spark, self.folder, BY_SHORT_NAME[table])
+        return drop if batches is None else drop.where(F.col("batch_date").isin(*batches))
+
+
 def read_orders(spark: SparkSession, drops_dir: str) -> DataFrame:
     return read_drop(spark, drops_dir, ORDER_DROPS)
 

@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from strata.concurrency import run_concurrently
+from strata.session import path_exists
+
 log = logging.getLogger(__name__)
 
 
@@ -98,6 +101,9 @@ class Table:
 
     # -- reading ---------------------------------------------------------------
     def exists(self) -> bool:
+        """Whether any partition has been written."""
+        if not path_exists(self.spark, self.path):
+            return False
         try:
             _ = self.spark.read.parquet(self.path).schema
         except AnalysisException:
@@ -166,10 +172,9 @@ class Lake:
     # -- Gold ------------------------------------------------------------------
     def gold_version(self) -> int:
         """Number of the version that readers see, 0 when nothing was published."""
-        try:
-            versions = self.spark.read.schema("version bigint").parquet(self.state_path("gold_versions"))
-        except AnalysisException:
+        if not path_exists(self.spark, self.state_path("gold_versions")):
             return 0
+        versions = self.spark.read.schema("version bigint").parquet(self.state_path("gold_versions"))
         return versions.agg(F.max("version")).first()[0] or 0
 
     def _version_path(self, version: int, mart: str, fmt: str) -> str:
@@ -188,10 +193,13 @@ class Lake:
         touched; those of the version before it are replaced.
         """
         version = self.gold_version() + 1
-        for mart, (df, order_by) in marts.items():
+
+        def write(mart: str, df: DataFrame, order_by: Sequence) -> None:
             path = self._version_path(version, mart, "parquet")
             df.write.mode("overwrite").parquet(path)
             export_csv(self.spark.read.schema(df.schema).parquet(path).orderBy(*order_by), self._version_path(version, mart, "csv"))
+
+        run_concurrently([lambda m=mart, given=given: write(m, *given) for mart, given in marts.items()])
         published = self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
         published.write.mode("append").parquet(self.state_path("gold_versions"))
 

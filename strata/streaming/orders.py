@@ -19,13 +19,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleaning, conform
 from strata.rules import DEFAULT_RULES, OrderRules
+from strata.session import path_exists
 from strata.sources import drops
 from strata.sources.lake import Lake, Table
 
@@ -136,10 +136,9 @@ class CleanOrdersSink:
 
     def delivered_batches(self) -> set[str]:
         """Batch days of all micro-batches, those without a valid line included."""
-        try:
-            days = self.spark.read.schema("batch_date string").parquet(self.delivered_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.delivered_path):
             return set()
+        days = self.spark.read.schema("batch_date string").parquet(self.delivered_path)
         return {r["batch_date"] for r in days.distinct().collect()}
 
     def failed_batches(self) -> set[str]:

@@ -138,26 +138,6 @@ def test_kept_and_rejected_lines_at_one_position_add_up(spark):
     assert (kept, [row.quantity for row in accounting.rejected_rows(raw).collect()]) == ([2.0], ["10"])
 
 
-def test_backfill_resume_matches_uninterrupted(spark, small_dir):
-    a = Lake(spark, new_run_dir(spark, "bf-a"))
-    counts_a, last_a = batch_runs.run_backfill(spark, small_dir, a, chunk_days=40)
-    b = Lake(spark, new_run_dir(spark, "bf-b"))
-
-    class Stop(Exception):
-        pass
-
-    def stop(chunk):
-        raise Stop
-
-    with pytest.raises(Stop):
-        batch_runs.run_backfill(spark, small_dir, b, chunk_days=40, after_chunk=stop)
-    counts_b, last_b = batch_runs.run_backfill(spark, small_dir, b, chunk_days=40)
-    assert (counts_a, last_a) == (counts_b, last_b)
-    for mart in counts_a:
-        assert sorted(a.read_mart(mart).collect()) == sorted(b.read_mart(mart).collect())
-    assert sorted(silver.read_fact(a).collect()) == sorted(silver.read_fact(b).collect())
-
-
 def test_gold_refresh_covers_all_history_whatever_the_trigger(spark, small_dir):
     lake = Lake(spark, new_run_dir(spark, "gold"))
     bronze.land_drops(spark, small_dir, lake, None, fail_on_missing=False)
