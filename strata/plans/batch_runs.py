@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.concurrency import run_concurrently
 from strata.operators import conform, marts
 from strata.operators.quality import DataQualityError
 from strata.plans import bronze, gold, silver
@@ -119,16 +119,17 @@ def run_backfill(
     source: str | drops.StoredDrops | CsvDrops,
     lake: Lake,
     rules: SilverRules = DEFAULT_RULES,
-    dates_ahead: int = 4,
+    dates_together: int = 1,
     after_date: Callable[[str], None] | None = None,
 ) -> tuple[dict[str, int], str | None]:
     """Run the gated job for every pending batch date in ascending order.
 
     ``source`` is a folder of stored drop tables, or CSV files.  A date for
     which a table was not delivered fails and adds nothing.  Each date has its
-    own Bronze, Silver and gate jobs, and each that passes refreshes Gold in
-    its turn from the batches up to it; ``dates_ahead`` dates are built while
-    earlier ones wait for that.
+    own Bronze, Silver and gate jobs, and refreshes Gold from the batches up to
+    it if it passes.  A long backfill goes faster with several
+    ``dates_together``: their jobs share the cluster, and Gold is refreshed
+    once for them, as the last that passes would leave it.
 
     Returns rows per mart and the last date whose Silver succeeded and whose
     gate passed (None when none did).  ``after_date`` is called with each
@@ -146,20 +147,16 @@ def run_backfill(
         return _build_and_gate(spark, source, lake, date, rules)
 
     pending = [d for d in sorted(set().union(*delivered.values())) if d not in done]
-    with ThreadPoolExecutor(dates_ahead) as pool:
-        built = {d: pool.submit(build, d) for d in pending}
-        try:
-            for date in pending:
-                result = built.pop(date).result()
-                if result[1]:
-                    gold.refresh_gold(lake, trigger_batch=date, through_batch=date)
-                _record_completed(lake, {date: result})
-                done[date] = result
-                if after_date is not None:
-                    after_date(date)
-        finally:
-            for waiting in built.values():
-                waiting.cancel()
+    for start in range(0, len(pending), dates_together):
+        dates = pending[start : start + dates_together]
+        results = dict(zip(dates, run_concurrently([lambda d=d: build(d) for d in dates], max_workers=dates_together), strict=True))
+        passed = [d for d, (_, p) in results.items() if p]
+        if passed:
+            gold.refresh_gold(lake, trigger_batch=passed[-1], through_batch=passed[-1])
+        _record_completed(lake, results)
+        done.update(results)
+        for date in dates if after_date is not None else ():
+            after_date(date)
     passed = [d for d, (_, p) in done.items() if p]
     if not passed:
         return _empty_marts(lake), None

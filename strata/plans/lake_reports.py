@@ -158,9 +158,9 @@ def gated_daily_run(spark: SparkSession, drops_dir: str, batch: str | None = Non
     )
 
 
-def gated_backfill(spark: SparkSession, drops_dir: str) -> DataFrame:
+def gated_backfill(spark: SparkSession, drops_dir: str, dates_together: int = 8) -> DataFrame:
     """Run the gated job for every batch date; the Gold marts as they finally stand."""
-    counts, last = batch_runs.run_backfill(spark, drops_dir, new_lake(spark))
+    counts, last = batch_runs.run_backfill(spark, drops_dir, new_lake(spark), dates_together=dates_together)
     return batch_runs.mart_summary(spark, counts, last)
 
 
