@@ -16,7 +16,7 @@ import html
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -30,9 +30,13 @@ from strata.llm.staging import staged
 WRAPPER_PAGES = 12
 LONGEST_GROUP = 6
 
+# Pages of a host that differ in which of these they use have different layouts, and wrappers of their own.
+LAYOUT_TAGS = ("article", "main", "section", "table")
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>",
+    # A quote opens a value if it is closed again; what was read is never read in another way, so cut-off tags take no longer.
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?][^>]*>",
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -49,6 +53,10 @@ OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav"
     " navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+# Beside these, such a word tells of a page's state: "has-sidebar", "comments-open".
+STATES = frozenset("closed disabled enabled has hide is no off on open with without".split())
+# Elements that hold whole pages, whatever their names say.
+WHOLE = frozenset("body html main".split())
 
 
 @dataclass
@@ -68,32 +76,34 @@ def extract_page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and reader comments are left out.  Character references are
     decoded, white space within a block becomes one space, and blocks are
-    joined by a line feed in page order.  A null page is an empty one; pages
-    without a host share one wrapper.
+    joined by a line feed in page order.  A tag that the page's end cuts off
+    is no text.  A null page is an empty one; pages without a host share a
+    wrapper.
 
     Returns one row per page: the id and url columns, ``text`` (empty if there
     is none) and ``n_chars`` (its code points).
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    rows = rows.withColumn("host", F.concat_ws(" ", "host", *(F.when(F.col("html").contains(f"<{tag}"), tag) for tag in LAYOUT_TAGS)))
     wrappers = infer_wrappers(rows.select("id", "host", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = zip(batch.column("html"), batch.column("article").to_pylist(), strict=True)
-            texts = pa.array([article_text(page.as_py() or "", article) for page, article in columns], pa.string())
+            columns = zip(batch.column("html"), batch.column("article").to_pylist(), batch.column("holding").to_pylist(), strict=True)
+            texts = pa.array([article_text(page.as_py() or "", article, holding or ()) for page, article, holding in columns], pa.string())
             lengths = pa.array([len(t.as_py()) for t in texts], pa.int64())
             yield pa.record_batch([batch.column("id"), batch.column("url"), texts, lengths], names=["id", "url", "text", "n_chars"])
 
-    placed = rows.join(wrappers.select("host", "article"), "host", "left").select("id", "url", "html", "article")
+    placed = rows.join(wrappers.select("host", "article", "holding"), "host", "left").select("id", "url", "html", "article", "holding")
     out = placed.mapInArrow(extract, "id long, url string, text string, n_chars long")
     return out.toDF(id_col, url_col, "text", "n_chars")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host: its ``wrapper`` as text, and the label of the element that holds the ``article``.
+    """One row per host: its ``wrapper`` as text, the label of the element that holds the ``article``, and those ``holding`` a main heading.
 
-    Takes ``id``, ``host`` and ``html``.  Each wrapper comes from the
+    Takes ``id``, ``host`` (of pages laid out alike) and ``html``.  Each wrapper comes from the
     ``WRAPPER_PAGES`` pages of the host whose ids have the smallest hashes.
     """
 
@@ -118,9 +128,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for page in dict.fromkeys(sample.sort_values("place")["html"]):
             parts = folded(page_parts(page))
             wrapper = folded(aligned(wrapper, parts)) if wrapper else parts
-        return pd.DataFrame({"host": [sample["host"].iloc[0]], "wrapper": [as_expression(wrapper)], "article": [article_label(wrapper)]})
+        holding = heading_labels(wrapper)
+        return pd.DataFrame({"host": [sample["host"].iloc[0]], "wrapper": [as_expression(wrapper)], "article": [article_label(wrapper, holding)], "holding": [holding]})
 
-    inferred = ranked.groupBy("host").applyInPandas(infer, "host string, wrapper string, article string")
+    inferred = ranked.groupBy("host").applyInPandas(infer, "host string, wrapper string, article string, holding array<string>")
     return staged(inferred, "wrappers")
 
 
@@ -143,11 +154,21 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
-def _label(name: str, attributes: str) -> tuple[str, bool]:
+def _label(name: str, attributes: str, holding: Collection[str] = ()) -> tuple[str, bool]:
     """A start tag with its class, id and role, and whether it stands outside the article."""
     names = sorted({w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}) if "=" in attributes else []
-    outside = name in OUTSIDE_TAGS or any(not OUTSIDE_NAMES.isdisjoint(re.split(r"[-_]", w)) for w in names)
-    return ".".join([name, *(w for w in names if not any(c.isdigit() for c in w))]), outside
+    label = ".".join([name, *(w for w in names if not any(c.isdigit() for c in w))])
+    return label, _is_outside(name, names, label, holding)
+
+
+def _is_outside(name: str, names: list[str], label: str, holding: Collection[str]) -> bool:
+    """Whether an element stands outside the article: by its tag, or by its names unless the wrapper has the main heading in it."""
+    if name in OUTSIDE_TAGS:
+        return True
+    if name in WHOLE or label in holding:
+        return False
+    words = (set(re.split(r"[-_]", w)) for w in names)
+    return any(w & OUTSIDE_NAMES and not w & STATES for w in words)
 
 
 def page_parts(page: str) -> list[Part]:
@@ -227,8 +248,23 @@ def as_expression(wrapper: list[Part]) -> str:
     return " ".join(out)
 
 
-def article_label(wrapper: list[Part]) -> str:
-    """The innermost element that holds most of the variable text outside menus and the like."""
+def heading_labels(wrapper: list[Part]) -> list[str]:
+    """Elements that hold a main heading, and so the article, on the host's pages."""
+    found: set[str] = set()
+    stack: list[tuple[str, bool]] = []
+    for part in _flat(wrapper):
+        name = part.label.split(".")[0]
+        if name == "h1" and not any(outside for _, outside in stack):
+            found.update(label for label, _ in stack)
+        if part.label.startswith("/"):
+            _close(stack, part.label[1:])
+        elif part.label != "#" and name not in VOID:
+            stack.append((part.label, name in OUTSIDE_TAGS))
+    return sorted(found)
+
+
+def article_label(wrapper: list[Part], holding: Collection[str] = ()) -> str:
+    """The innermost element that holds the main heading, if there is one, and most of the variable text outside menus and the like."""
     held: Counter = Counter()
     stack: list[tuple[str, bool]] = []
     varies = any(p.text for p in _flat(wrapper))  # else there was but one page: take its texts as they are
@@ -242,7 +278,9 @@ def article_label(wrapper: list[Part]) -> str:
             _close(stack, part.label[1:])
         elif part.label.split(".")[0] not in VOID:
             name, *names = part.label.split(".")
-            stack.append((part.label, name in OUTSIDE_TAGS or any(not OUTSIDE_NAMES.isdisjoint(re.split(r"[-_]", w)) for w in names)))
+            stack.append((part.label, _is_outside(name, names, part.label, holding)))
+    if any(label in holding for label in held):  # a title belongs to its text
+        held = Counter({label: size for label, size in held.items() if label in holding})
     if not held:
         return ""
     most = max(held.values())
@@ -265,7 +303,7 @@ def _close(stack: list[tuple[str, bool]], name: str) -> None:
             return
 
 
-def article_text(page: str, article: str | None) -> str:
+def article_text(page: str, article: str | None, holding: Collection[str] = ()) -> str:
     """The blocks of a page within its article element; of the whole page if it has no such element."""
     stack: list[tuple[str, bool]] = []
     everywhere: list[str] = [""]
@@ -290,7 +328,7 @@ def article_text(page: str, article: str | None) -> str:
         if kind == "end":
             _close(stack, name)
         elif name not in VOID:
-            stack.append(_label(name, rest))
+            stack.append(_label(name, rest, holding))
         depth = sum(label == article for label, _ in stack)
         outside = sum(out for _, out in stack)
         found |= depth > 0
