@@ -27,19 +27,20 @@ def contaminated_documents(
     item_col: str = "item_id",
     item_text_col: str = "text",
     edit_rate: float = 0.06,
-    min_chars: int = 30,
+    exact_below: int = 30,
 ) -> DataFrame:
     """For every document the items it holds, up to ``edit_rate`` edits per character of the item.
 
-    Case and white space are evened out first.  Items that are null or shorter
-    than ``min_chars`` are too common to tell anything and match nothing; a
-    null text holds no item.  Returns one row per document: the id column,
+    Case and white space are evened out first.  Items shorter than
+    ``exact_below`` characters must stand in the document unchanged and as
+    whole words, as little would be left of them behind an edit.  Null and
+    empty items match nothing; a null text holds no item.  Returns one row per document: the id column,
     ``item_ids`` (sorted and distinct) and ``kept`` (true if there are none).
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = texts.select("id", "text", F.array().cast("array<long>").alias("item_ids"))
-    for block in _item_blocks(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")), min_chars):
-        found = found.mapInArrow(_searcher(block, edit_rate), "id long, text string, item_ids array<long>")
+    for block in _item_blocks(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))):
+        found = found.mapInArrow(_searcher(block, edit_rate, exact_below), "id long, text string, item_ids array<long>")
     return found.select(F.col("id").alias(id_col), F.array_sort(F.array_distinct("item_ids")).alias("item_ids"), (F.size("item_ids") == 0).alias("kept"))
 
 
@@ -50,12 +51,12 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc
     return documents.join(dropped, documents[id_col] == dropped["_dropped_id"], "left_anti")
 
 
-def _item_blocks(items: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items with evened-out texts, in blocks of bounded size."""
     block, chars = [], 0
     for row in items.where("item IS NOT NULL AND text IS NOT NULL").toLocalIterator():
         text = evened(row["text"])
-        if len(text) >= min_chars:
+        if text:
             block.append((row["item"], text))
             chars += len(text)
         if chars >= PASS_CHARS:
@@ -69,9 +70,9 @@ def evened(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _searcher(items: list[tuple[int, str]], edit_rate: float):
+def _searcher(items: list[tuple[int, str]], edit_rate: float, exact_below: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(items, edit_rate)
+        finder = ItemFinder(items, edit_rate, exact_below)
         for batch in batches:
             before = batch.column("item_ids").to_pylist()
             found = [own + finder.items_in(text.as_py() or "") for own, text in zip(before, batch.column("text"), strict=True)]
@@ -81,10 +82,11 @@ def _searcher(items: list[tuple[int, str]], edit_rate: float):
 
 
 class ItemFinder:
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
+    def __init__(self, items: list[tuple[int, str]], edit_rate: float, exact_below: int = 0):
         import ahocorasick
 
-        self._items = [(ident, text, int(len(text) * edit_rate)) for ident, text in items]
+        self._exact_below = exact_below
+        self._items = [(ident, text, int(len(text) * edit_rate) if len(text) >= exact_below else 0) for ident, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, errors) in enumerate(self._items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
@@ -105,6 +107,10 @@ class ItemFinder:
         found: set[int] = set()
         for number, places in begins.items():
             ident, item, errors = self._items[number]
+            if len(item) < self._exact_below:
+                if any(stands_alone(text, begin, begin + len(item)) for begin in places):
+                    found.add(ident)
+                continue
             for start, end in merged_windows(places, len(item), errors):
                 if ident in found:
                     break
@@ -114,6 +120,11 @@ class ItemFinder:
         return sorted(found)
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across the ends of a part of the text."""
+    return not (start and text[start - 1 : start + 1].isalnum() or text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 def merged_windows(begins: set[int], length: int, errors: int) -> list[tuple[int, int]]:
     """Where an item of this length can lie around its presumed starts, overlaps joined so that no text is searched twice."""
     windows: list[tuple[int, int]] = []

@@ -33,7 +33,6 @@ from strata.llm.staging import staged
 TRAINING_TEXTS = 12_000
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-MAX_STEMS = 2000
 
 # Function words of English, German, French and Spanish by class.
 WORD_CLASSES = {
@@ -52,7 +51,7 @@ OUTCOMES = ("insult", "aimed", "threat", "denied", "reported")
 PRIOR_TEXTS = {"insult": (2.0, 1.0), "aimed": (2.0, 1.0), "threat": (2.0, 1.0), "denied": (1.0, 1.0), "reported": (1.0, 1.0)}
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.,;:!?\n]+(?:\s|$)")
+_CLAUSE_END = re.compile(r"[.,;:!?]+(?:\s|$)|\n")
 
 
 @dataclass
@@ -154,7 +153,8 @@ def _learn_stems(labelled: DataFrame, toxic: int, clean: int) -> list[str]:
     share = toxic / (toxic + clean)
     support = max(3, math.ceil(math.log(1e7) / -math.log(share)))
     odds = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    strong = counted.where((F.least("toxic", "contexts") >= support) & (odds >= 60)).orderBy(F.desc("toxic"), "item").limit(MAX_STEMS)
+    strong = counted.where((F.least("toxic", "contexts") >= support) & (odds >= 60))
+    # No more than the words of the labelled sample.
     stems: list[str] = []
     for stem in sorted((r["item"] for r in strong.collect()), key=lambda s: (len(s), s)):
         if not stem.startswith(tuple(stems)):
@@ -185,17 +185,16 @@ class ClauseMatcher:
     def outcomes(self, text: str) -> list[str]:
         text = text.lower()
         found: list[str] = []
-        done = 0
+        ends = _CLAUSE_END.finditer(text)
+        start, end, done = 0, 0, False  # the clause at hand, and whether it has been read
         for last, length in self._automaton.iter(text):
             first = last - length + 1
-            if first < done or first and text[first - 1].isalpha():
-                continue
-            before = text[max(done, first - 200) : first]
-            ends = [m.end() for m in _CLAUSE_END.finditer(before)]
-            start = first - len(before) + (ends[-1] if ends else 0)
-            end = _CLAUSE_END.search(text, last)
-            done = min(end.start() if end else len(text), last + 200)
-            found += self._read(_WORD.findall(text[start:done]))
+            while end <= first:
+                start, done = end, False
+                end = next((m.end() for m in ends), len(text) + 1)
+            if not done and not (first and text[first - 1].isalpha()):
+                found += self._read(_WORD.findall(text[start:end]))
+                done = True
         return found
 
     def _read(self, words: list[str]) -> list[str]:

@@ -65,6 +65,13 @@ def test_items_with_edits_are_found(spark):
     assert drop_contaminated(documents.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "2 + 2"), (3, ""), (4, None), (5, "cat")], "item_id long, text string")
+    texts = {1: "He asked: who  wrote\nit? Nobody.", 2: "who wrote its end", 3: "12 + 2 is 14; 2 + 2", 4: "concatenate", 5: "a Cat", 6: "who wrot it?"}
+    got = contaminated_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.item_ids for r in got} == {1: [1], 2: [], 3: [2], 4: [], 5: [5], 6: []}
+
+
 def test_packing_keeps_every_token_and_no_conflict(spark, monkeypatch):
     monkeypatch.setattr("strata.llm.packing.GROUP_DOCUMENTS", 150)
     rng = random.Random(3)

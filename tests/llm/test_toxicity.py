@@ -22,6 +22,15 @@ def test_clauses_are_read_as_a_whole():
     assert matcher.outcomes("fool " * 500 and "") == []
 
 
+def test_a_clause_is_read_to_its_end_and_no_further():
+    matcher = ClauseMatcher(["idiot"])
+    between = "and so on " * 60
+    assert matcher.outcomes(f"She said {between} idiot") == ["reported"]
+    assert matcher.outcomes(f"idiot {between} you") == ["aimed"]
+    assert matcher.outcomes("He said\nidiot") == ["insult"]
+    assert matcher.outcomes("idiot, idiot you. You; idiot") == ["insult", "aimed", "insult"]
+
+
 def test_held_out_labels(spark, medium_dir):
     documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
