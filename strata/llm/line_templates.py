@@ -71,8 +71,7 @@ def recurring_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str
     holding = staged(places.where("NOT short").select("_id", "key").distinct(), "document-templates")
     frequent = holding.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("key")
     holding = staged(holding.join(frequent, "key", "left_semi"), "frequent-templates")
-    copies = near_copies(lines.join(holding.select("_id").distinct(), "_id", "left_semi"))
-    boilerplate = holding.join(copies, "_id", "left_anti").groupBy("key").agg(F.count("*").alias("n"))
+    boilerplate = holding.join(near_copies(lines), "_id", "left_anti").groupBy("key").agg(F.count("*").alias("n"))
     boilerplate = staged(boilerplate.where(F.col("n") >= min_documents).select("key"), "boilerplate")
     return places.where("NOT short").join(boilerplate, "key", "left_semi").select("_id", "_place")
 
