@@ -1,11 +1,16 @@
 """Incremental upkeep of the Gold marts: per-batch contributions and key upserts.
 
 A batch's *contribution* to a mart holds what that batch adds to each mart
-key.  For marts with a distinct order count the contribution keeps one row
-per key and order id, so recombining contributions of several batches still
-counts an order seen in two batches once.  Money and units are kept as
-partial sums, so recombined sums are exact.  Recomputing a key from
-all its contributions gives exactly the full-rebuild value.
+key.  Money and units are kept as partial sums, so recombined sums are exact.
+Recomputing a key from all its contributions gives exactly the full-rebuild
+value.
+
+Distinct orders must count once although several batches hold them:
+
+* The daily sales mart has few keys with many orders each.  Orders get numbers
+  and a contribution keeps bitmaps of them, 4 KB for up to 32,768 orders.
+* The customer mart has many keys with few orders each, so its contribution
+  keeps one row per key and order id.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import parts_again, parts_total, summed_parts
@@ -22,73 +27,108 @@ from strata.operators.marts import CUSTOMER_KEYS, DAILY_SALES_KEYS, PRODUCT_KEYS
 
 @dataclass(frozen=True)
 class MergeSpec:
-    """How one mart is kept current from per-batch contributions."""
+    """How one mart is kept current from per-batch contributions.
+
+    ``orders`` says how distinct orders are kept: as a "bitmap", by "id" or not
+    at all.  Keys lie in buckets by the value of ``bucket_key``, or by its hash
+    when ``hash_buckets`` is given.
+    """
 
     mart: str
     keys: tuple[str, ...]
-    per_order: bool
-    columns: tuple[str, ...]
+    orders: str | None
+    bucket_key: str
+    hash_buckets: int | None = None
+
+    def bucket(self) -> Column:
+        if self.hash_buckets is None:
+            return F.col(self.bucket_key)
+        return F.format_string("h%05d", F.pmod(F.xxhash64(self.bucket_key), F.lit(self.hash_buckets)))
 
 
-DAILY_SALES = MergeSpec(
-    "daily_sales_summary", DAILY_SALES_KEYS, True, ("total_revenue", "total_orders", "total_units")
-)
-CUSTOMER_VALUE = MergeSpec(
-    "customer_lifetime_value",
-    CUSTOMER_KEYS,
-    True,
-    ("lifetime_revenue", "total_orders", "first_order_date", "last_order_date"),
-)
-PRODUCT_REVENUE = MergeSpec("top_products", PRODUCT_KEYS, False, ("total_revenue", "total_units_sold"))
+DAILY_SALES = MergeSpec("daily_sales_summary", DAILY_SALES_KEYS, "bitmap", "order_date")
+CUSTOMER_VALUE = MergeSpec("customer_lifetime_value", CUSTOMER_KEYS, "id", "customer_id", hash_buckets=16)
+PRODUCT_REVENUE = MergeSpec("top_products", PRODUCT_KEYS, None, "product_id", hash_buckets=4)
 
 SPECS = {s.mart: s for s in (DAILY_SALES, CUSTOMER_VALUE, PRODUCT_REVENUE)}
 
+# Orders of one bucket are numbered in this many independent ranges, so that no
+# task numbers all orders of a busy day.  A range starts at a multiple of the
+# orders in a bitmap.
+NUMBER_RANGES = 8
+RANGE_SIZE = 1 << 40
+
+
+def countable(fact: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The lines that count for the mart, with the bucket of their key."""
+    return completed(fact).dropna(how="any", subset=list(spec.keys)).withColumn("bucket", spec.bucket())
+
+
+def number_new_orders(lines: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Numbers for the orders of ``lines`` that ``numbered`` lacks in their bucket.
 
-def contribution(fact: DataFrame, spec: MergeSpec, batch_col: str = "batch_date") -> DataFrame:
-    """What each batch of ``fact`` adds to the mart, per batch and key (and order id)."""
-    grain = [batch_col, *spec.keys, *(["order_id"] if spec.per_order else [])]
+    Both have ``bucket`` and ``order_id``; ``numbered`` and the result also
+    ``number``, which is unique within a bucket.
+    """
+    number_range = F.pmod(F.xxhash64("order_id"), F.lit(NUMBER_RANGES))
+    new = lines.select("bucket", "order_id").dropna().distinct().join(numbered, ["bucket", "order_id"], "left_anti")
+    new = new.withColumn("range", number_range)
+    used = numbered.groupBy("bucket", number_range.alias("range")).agg(F.max("number").alias("used"))
+    position = F.row_number().over(Window.partitionBy("bucket", "range").orderBy("order_id"))
+    start = F.coalesce("used", F.col("range") * F.lit(RANGE_SIZE))
+    return new.withColumn("position", position).join(used, ["bucket", "range"], "left").select("bucket", "order_id", (start + F.col("position")).alias("number"))
+
+
+def contribution(lines: DataFrame, spec: MergeSpec) -> DataFrame:
+    """What each batch of countable lines adds to the mart, per batch, key and order id or bitmap.
+
+    For a mart with bitmaps the lines carry the ``number`` of their order.
+    """
+    grain = ["batch_date", "bucket", *spec.keys]
+    orders = []
+    if spec.orders == "id":
+        grain.append("order_id")
+    elif spec.orders == "bitmap":
+        lines = lines.withColumn("bitmap", F.bitmap_bucket_number("number"))
+        grain.append("bitmap")
+        orders = [F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("orders")]
     day = F.to_date("order_date")
-    return (
-        completed(fact)
-        .dropna(how="any", subset=list(spec.keys))
-        .groupBy(*grain)
-        .agg(
-            summed_parts("line_total").alias("revenue"),
-            summed_parts("quantity").alias("units"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    return lines.groupBy(*grain).agg(
+        summed_parts("line_total").alias("revenue"),
+        summed_parts("quantity").alias("units"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        *orders,
     )
 
 
 def recompute(contributions: DataFrame, spec: MergeSpec) -> DataFrame:
     """Mart rows for every key present in ``contributions`` (all batches of those keys)."""
-    revenue = parts_total(parts_again("revenue"))
-    units = parts_total(parts_again("units"), round_to=None)
-    orders = F.count_distinct("order_id") if spec.per_order else None
+    revenue, units = parts_again("revenue"), parts_again("units")
+    by_key = contributions.groupBy("bucket", *spec.keys)
     if spec.mart == DAILY_SALES.mart:
-        aggs: list[Column] = [revenue.alias("total_revenue"), orders.alias("total_orders"), units.alias("total_units")]
-    elif spec.mart == CUSTOMER_VALUE.mart:
-        aggs = [
-            revenue.alias("lifetime_revenue"),
-            orders.alias("total_orders"),
+        bitmaps = contributions.groupBy("bucket", *spec.keys, "bitmap").agg(
+            revenue.alias("revenue"), units.alias("units"), F.bitmap_count(F.bitmap_or_agg("orders")).alias("orders")
+        )
+        return bitmaps.groupBy("bucket", *spec.keys).agg(
+            parts_total(revenue).alias("total_revenue"),
+            F.sum("orders").alias("total_orders"),
+            parts_total(units, round_to=None).alias("total_units"),
+        )
+    if spec.mart == CUSTOMER_VALUE.mart:
+        return by_key.agg(
+            parts_total(revenue).alias("lifetime_revenue"),
+            F.count_distinct("order_id").alias("total_orders"),
             F.min("first_day").cast("string").alias("first_order_date"),
             F.max("last_day").cast("string").alias("last_order_date"),
-        ]
-    else:
-        aggs = [revenue.alias("total_revenue"), units.alias("total_units_sold")]
-    return contributions.groupBy(*spec.keys).agg(*aggs)
+        )
+    return by_key.agg(parts_total(revenue).alias("total_revenue"), parts_total(units, round_to=None).alias("total_units_sold"))
 
 
 def upsert(current: DataFrame, recomputed: DataFrame, affected_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of ``affected_keys`` in ``current`` by ``recomputed``.
 
-    Keys are matched null-safely; an affected key with no recomputed row
-    (its every contribution was withdrawn) disappears from the mart.
+    No key is null.  An affected key with no recomputed row (its every
+    contribution was withdrawn) disappears from the mart.
     """
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(affected_keys[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(affected_keys, cond, "left_anti")
-    return kept.unionByName(recomputed.select(*current.columns))
+    return current.join(affected_keys, list(keys), "left_anti").unionByName(recomputed)

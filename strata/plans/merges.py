@@ -1,38 +1,42 @@
 """Keeping Gold marts current by merging one batch at a time.
 
-State kept under ``<root>/merge/<mart>/``:
-
-* ``contributions/batch_date=<d>/`` - what batch ``d`` adds, sorted by key so
-  that a key-filtered scan skips most row groups;
-* ``replaced/batch_date=<d>/`` - the keys of contributions of ``d`` that a
-  merge is replacing, kept until that merge is logged;
-* ``slot=0`` and ``slot=1`` - two mart copies; version ``v`` is written to
-  slot ``v % 2``, so the current version is never the one being overwritten;
-* ``log/batch_date=<d>/`` - one row per merged batch with the mart version it
-  produced, written last.
-
-Merging a batch replaces its contribution partition, recomputes only the
-keys it touches (old and new), upserts them into the current mart and
-records the new version.  A crash at any step leaves the last logged version
-intact, and re-merging a batch replaces its contribution instead of adding
-it again, so a restart simply merges the batch again.
+Everything is stored in buckets of mart keys (order days, or hashes of an id),
+and a merge reads and writes only the buckets that its batches touch, now or
+when they were merged before.  Under ``<root>/merge/<mart>/`` lie
+
+* ``contributions/bucket=<b>/`` - what each batch adds, one set of files per
+  merge.  Rows carry the ``entry`` they belong to; a batch merged again gets a
+  new entry, and rows of its old one no longer count;
+* ``orders/bucket=<b>/`` - numbers of the orders, for marts that count them in
+  bitmaps;
+* ``mart/bucket=<b>/slot=<0|1>/`` - two copies of each bucket of the mart.  A
+  merge writes the copy that readers do not see;
+* ``merges/`` - one row per merge, written last: the entries of its batches and
+  the copies that are current from then on.
+
+A merge that stops at any step leaves readers the mart as it was, and later
+merges ignore what it wrote.  Only one writer may merge at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import conform, merges
 from strata.plans.silver import FACT
-from strata.sources.lake import Lake, Table
+from strata.session import path_exists
+from strata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-LOG_SCHEMA = "version bigint, batch_date string"
+# A bucket without rows has no current copy: its slot is null.
+MERGES_SCHEMA = "version bigint, entries map<string,string>, touched map<string,array<string>>, slots map<string,int>"
+ORDERS_SCHEMA = "order_id string, number bigint, bucket string"
 
 
 class MartMerger:
@@ -40,96 +44,122 @@ class MartMerger:
 
     def __init__(self, lake: Lake, spec: merges.MergeSpec):
         self.lake, self.spec, self.spark = lake, spec, lake.spark
-        base = f"{lake.root}/merge/{spec.mart}"
-        self.contrib = Table(self.spark, f"{base}/contributions", "batch_date")
-        self.replaced = Table(self.spark, f"{base}/replaced", "batch_date")
-        self.log_table = Table(self.spark, f"{base}/log", "batch_date")
-        self.base = base
-        empty_fact = self.spark.createDataFrame([], conform.FACT_SCHEMA)
-        self.contrib_schema = merges.contribution(empty_fact, spec).schema
-        self.mart_schema = merges.recompute(merges.contribution(empty_fact, spec), spec).schema
-        self._versions: dict[str, int] | None = None
-
-    def slot_path(self, version: int) -> str:
-        return f"{self.base}/slot={version % 2}"
-
-    # -- state -----------------------------------------------------------------
-    def merged_versions(self) -> dict[str, int]:
-        """Merged batches and the mart version each produced (read once, then kept current)."""
-        if self._versions is None:
-            if self.log_table.exists():
-                rows = self.log_table.read(LOG_SCHEMA).collect()
-                self._versions = {r["batch_date"]: r["version"] for r in rows}
-            else:
-                self._versions = {}
-        return self._versions
-
-    def current_version(self) -> int | None:
-        versions = self.merged_versions()
-        return max(versions.values()) if versions else None
+        self.base = f"{lake.root}/merge/{spec.mart}"
+        lines = merges.countable(self.spark.createDataFrame([], conform.FACT_SCHEMA), spec)
+        empty = merges.contribution(lines.withColumn("number", F.lit(None).cast("bigint")), spec)
+        self.contribution_schema = empty.withColumn("entry", F.lit("")).schema
+        self.mart_schema = merges.recompute(empty, spec).withColumn("slot", F.lit(0)).schema
+        self._read_state()
+
+    def _read_state(self) -> None:
+        self.version = 0
+        self.entries: dict[str, str] = {}
+        self.touched: dict[str, list[str]] = {}
+        self.slots: dict[str, int | None] = {}
+        if path_exists(self.spark, f"{self.base}/merges"):
+            # One row per merge.
+            for row in self.spark.read.schema(MERGES_SCHEMA).parquet(f"{self.base}/merges").orderBy("version").collect():
+                self._take_in(*row)
+
+    def _take_in(self, version: int, entries: dict[str, str], touched: dict[str, list[str]], slots: dict[str, int | None]) -> None:
+        self.version = version
+        self.entries |= entries
+        self.touched |= touched
+        self.slots |= slots
+
+    # -- stored buckets ----------------------------------------------------------
+    def _read_buckets(self, kind: str, schema, buckets: Iterable[str]) -> DataFrame:
+        """The given buckets of one of the stored tables; no other folder is listed or read."""
+        base = f"{self.base}/{kind}"
+        paths = [path for b in sorted(buckets) if path_exists(self.spark, path := f"{base}/bucket={b}")]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+    def _append(self, kind: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("bucket").parquet(f"{self.base}/{kind}")
+
+    def _read_current(self, buckets: Iterable[str]) -> DataFrame:
+        """Current mart rows of the given buckets, with their bucket."""
+        slots = {b: self.slots.get(b) for b in buckets}
+        stored = {b for b, slot in slots.items() if slot is not None}
+        in_second = F.col("bucket").isin(*[b for b in stored if slots[b] == 1])
+        rows = self._read_buckets("mart", self.mart_schema, stored)
+        return rows.where(F.col("slot") == in_second.cast("int")).drop("slot")
 
     def read_mart(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], self.mart_schema)
-        return self.spark.read.schema(self.mart_schema).parquet(self.slot_path(v))
-
-    def _contributions(self) -> DataFrame:
-        return self.contrib.read(self.contrib_schema)
+        """The mart as the last merge left it."""
+        return self._read_current(self.slots).drop("bucket")
 
     # -- merging ---------------------------------------------------------------
-    def merge_batch(self, batch: str, fact_batch: DataFrame | None = None) -> int:
-        """Merge one Silver batch (read from the lake unless given) and return the new version."""
+    def merge_batch(self, batch: str, fact_batch: DataFrame | None = None) -> set[str]:
+        """Merge one Silver batch (read from the lake unless given); the buckets it touched."""
         return self.merge_batches([batch], fact_batch)
 
-    def merge_batches(self, batches: Sequence[str], fact: DataFrame | None = None) -> int:
-        """Merge several Silver batches in one pass and return the new mart version.
+    def merge_batches(self, batches: Sequence[str], fact: DataFrame | None = None) -> set[str]:
+        """Merge several Silver batches in one pass; the buckets they touched.
 
         Each batch's contribution replaces its earlier one; only the mart keys
         the batches touch, before or now, are recomputed.  The fact rows are
         read from the lake unless given (rows of other batches are ignored).
         """
-        spec = self.spec
-        keys = list(spec.keys)
-        batches = sorted(set(batches))
-        in_scope = F.col("batch_date").isin(*batches)
+        spec, keys, batches = self.spec, list(self.spec.keys), sorted(set(batches))
         if fact is None and len(batches) == 1:
             fact = self.lake.silver(FACT).read_partition(batches[0], conform.FACT_SCHEMA)
         elif fact is None:
             fact = self.lake.silver(FACT).read(conform.FACT_SCHEMA)
-        new = merges.contribution(fact.where(in_scope), spec)
-        versions = self.merged_versions()
-        again = [b for b in batches if b in versions]
-        previous = None
-        if again:
-            # Keys these batches touched before.  They are added to those that a
-            # merge which stopped half-way has left, so a retry still withdraws them.
-            old = self._contributions().where(F.col("batch_date").isin(*again)).select("batch_date", *keys).distinct()
-            old.write.mode("append").partitionBy("batch_date").parquet(self.replaced.path)
-            if self.replaced.exists():
-                previous = self.replaced.read(old.schema).where(F.col("batch_date").isin(*again)).select(*keys)
-        # Batches without any contribution row still replace their partition, empty.
-        self.contrib.replace_partitions(new.sortWithinPartitions(*keys), batches)
-        affected = self._contributions().where(in_scope).select(*keys)
-        if previous is not None:
-            affected = affected.unionByName(previous)
-        affected = affected.distinct()
-        all_contrib = self._contributions()
-        cond = None
-        for k in keys:
-            c = all_contrib[k].eqNullSafe(affected[k])
-            cond = c if cond is None else cond & c
-        recomputed = merges.recompute(all_contrib.join(affected, cond, "left_semi"), spec)
-        merged = merges.upsert(self.read_mart(), recomputed, affected, keys)
-        version = (max(versions.values()) + 1) if versions else 0
-        merged.write.mode("overwrite").parquet(self.slot_path(version))
-        self.log_table.replace_partitions(self.spark.createDataFrame([(version, b) for b in batches], LOG_SCHEMA))
-        if previous is not None:
-            self.replaced.replace_partitions(new.select("batch_date", *keys).limit(0), again)
-        for b in batches:
-            versions[b] = version
-        log.info("merged batch_date(s) %s into %s as version %d", ", ".join(batches), spec.mart, version)
-        return version
+        lines = merges.countable(fact.where(F.col("batch_date").isin(*batches)), spec)
+        if spec.orders == "bitmap":
+            lines = self._numbered(lines)
+
+        merge = uuid.uuid4().hex
+        entries = {b: f"{merge}/{b}" for b in batches}
+        replaced = [self.entries[b] for b in batches if b in self.entries]
+        new = merges.contribution(lines, spec).withColumn("entry", F.concat(F.lit(f"{merge}/"), "batch_date"))
+        written = Observation()
+        places = F.collect_set(F.struct("batch_date", "bucket")).alias("places")
+        self._append("contributions", new.sortWithinPartitions("bucket", *keys).observe(written, places))
+        touched_by = {b: [bucket for batch, bucket in written.get["places"] if batch == b] for b in batches}
+        touched = {bucket for b in batches for bucket in (*touched_by[b], *self.touched.get(b, ()))}
+
+        slots: dict[str, int | None] = {}
+        if touched:
+            stored = self._read_buckets("contributions", self.contribution_schema, touched)
+            affected = stored.where(F.col("entry").isin(*entries.values(), *replaced)).select(*keys).distinct()
+            live = stored.where(F.col("entry").isin(*(self.entries | entries).values()))
+            recomputed = merges.recompute(live.join(affected, keys, "left_semi"), spec)
+            merged = merges.upsert(self._read_current(touched), recomputed, affected, keys)
+            slots = self._write_hidden_copies(merged, touched)
+        self._log(self.version + 1, entries, touched_by, slots)
+        log.info("merged batch_date(s) %s into %s: %d buckets replaced", ", ".join(batches), spec.mart, len(slots))
+        return touched
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        """The lines with the numbers of their orders, after numbering new ones."""
+        buckets = {r[0] for r in lines.select("bucket").distinct().collect()}  # a batch's order days
+        known = self._read_buckets("orders", ORDERS_SCHEMA, buckets)
+        self._append("orders", merges.number_new_orders(lines, known))
+        return lines.join(self._read_buckets("orders", ORDERS_SCHEMA, buckets), ["bucket", "order_id"], "left")
+
+    def _write_hidden_copies(self, merged: DataFrame, touched: set[str]) -> dict[str, int | None]:
+        """Write the touched buckets beside their current copies; where each now lies."""
+        hidden = {b: 0 if self.slots.get(b) == 1 else 1 for b in touched}
+        written = Observation()
+        rows = merged.withColumn("slot", F.col("bucket").isin(*[b for b in touched if hidden[b] == 1]).cast("int"))
+        (
+            rows.hint("rebalance", "bucket")
+            .observe(written, F.collect_set("bucket").alias("buckets"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "slot")
+            .parquet(f"{self.base}/mart")
+        )
+        filled = set(written.get["buckets"])
+        return {b: hidden[b] if b in filled else None for b in touched}
+
+    def _log(self, *merge) -> None:
+        self.spark.createDataFrame([merge], MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/merges")
+        self._take_in(*merge)
 
 
 def merge_all(spark: SparkSession, lake: Lake, spec: merges.MergeSpec, batches: Sequence[str]) -> DataFrame:
