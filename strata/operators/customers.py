@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum, parts_again, parts_total, summed_parts
@@ -126,3 +128,41 @@ def product_affinity(fact: DataFrame) -> DataFrame:
             (F.col("customers_both") * all_customers / expected).alias("lift"),
         )
     )
+
+
+def rolling_active_customers(fact: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """Exact distinct buyers per category over the last days up to each day with sales.
+
+    A customer who buys on a day counts in every window that ends from then on
+    until the window has passed, or until the next day they buy, from which
+    they are counted anew.  So each day they buy adds one at its start and takes
+    it back at its end, and running sums over the days give the counts.  Rows
+    are not repeated for the days of a window.
+    """
+    bought = (
+        completed(fact)
+        .dropna(subset=["order_date", "category"])
+        .select("category", "customer_id", F.to_date("order_date").alias("day"))
+        .distinct()
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy("category", "customer_id").orderBy("day")))
+    )
+    one = F.col("customer_id").isNotNull().cast("long")
+    none = F.lit(0).cast("long")
+
+    def step(day: Column, changes: dict[int, Column], sales: bool) -> Column:
+        return F.struct(day.alias("day"), F.lit(sales).alias("sales"), *[changes.get(w, none).alias(f"customers_{w}d") for w in windows])
+
+    steps = [step(F.col("day"), dict.fromkeys(windows, one), True)]
+    steps += [step(F.least(F.date_add("day", w), "next_day"), {w: -one}, False) for w in windows]
+    counts = [f"customers_{w}d" for w in windows]
+    daily = (
+        bought.select("category", F.inline(F.array(*steps)))
+        .groupBy("category", "day")
+        .agg(F.max("sales").alias("sales"), *[F.sum(c).alias(c) for c in counts])
+    )
+    so_far = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        daily.select("category", "day", "sales", *[F.sum(c).over(so_far).alias(c) for c in counts])
+        .where("sales")
+        .select(F.col("day").cast("string").alias("order_date"), "category", *counts)
+    )

@@ -59,6 +59,23 @@ def daily_sales_summary(fact: DataFrame, approximate: bool = False, sort: bool =
     return out.orderBy(*DAILY_SALES_KEYS) if sort else out
 
 
+def daily_sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows in which two daily sales marts differ, with the totals of both sides."""
+    names = {"total_revenue": "revenue", "total_orders": "orders", "total_units": "units"}
+
+    def side(mart: DataFrame, suffix: str) -> DataFrame:
+        return mart.select(*DAILY_SALES_KEYS, *[F.col(c).alias(f"{n}_{suffix}") for c, n in names.items()], F.lit(True).alias(f"in_{suffix}"))
+
+    both = side(before, "before").join(side(after, "after"), list(DAILY_SALES_KEYS), "full")
+    equal = F.lit(True)
+    for n in names.values():
+        equal = equal & F.col(f"{n}_before").eqNullSafe(F.col(f"{n}_after"))
+    change = F.when(F.col("in_before").isNull(), "added").when(F.col("in_after").isNull(), "removed").when(~equal, "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *DAILY_SALES_KEYS, "change", *[f"{n}_{suffix}" for n in names.values() for suffix in ("before", "after")]
+    )
+
+
 def customer_lifetime_value(fact: DataFrame, approximate: bool = False, sort: bool = True) -> DataFrame:
     """Completed lifetime revenue, distinct orders, first and last order day per customer identity.
 

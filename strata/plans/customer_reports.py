@@ -36,3 +36,8 @@ def channel_sales_mix(spark: SparkSession, drops_dir: str) -> DataFrame:
 def product_affinity(spark: SparkSession, drops_dir: str) -> DataFrame:
     """Pairs of products that the same customers buy, over every batch."""
     return customers.product_affinity(silver_views(spark, drops_dir).fact_with(customers=False, products=False))
+
+
+def rolling_active_customers(spark: SparkSession, drops_dir: str) -> DataFrame:
+    """Distinct buyers per category over each day, week and four weeks, for trend charts."""
+    return customers.rolling_active_customers(silver_views(spark, drops_dir).fact_with(customers=False))

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import marts
 from strata.plans.silver_views import silver_views
+from strata.rules import DEFAULT_RULES, OrderRules, SilverRules
+
+# Rules under trial: a line also needs a product and at least two units.
+STRICTER_RULES = SilverRules(orders=OrderRules(drop_null_columns=("order_id", "customer_id", "product_id"), min_quantity=2.0))
 
 # Each mart joins only the dimension whose attributes it groups on.
 
 
-def _product_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
-    return silver_views(spark, drops_dir).fact_with(customers=False)
+def _product_fact(spark: SparkSession, drops_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    return silver_views(spark, drops_dir, rules).fact_with(customers=False)
 
 
 def _customer_fact(spark: SparkSession, drops_dir: str) -> DataFrame:
@@ -22,6 +26,15 @@ def daily_sales_summary(spark: SparkSession, drops_dir: str) -> DataFrame:
     return marts.daily_sales_summary(_product_fact(spark, drops_dir))
 
 
+def rule_change_diff(spark: SparkSession, drops_dir: str, rules: SilverRules = STRICTER_RULES) -> DataFrame:
+    """What changed cleaning rules would do to the daily sales mart; nothing is written.
+
+    A batch that fails under one set of rules only counts on the other side alone.
+    """
+    before, after = (marts.daily_sales_summary(_product_fact(spark, drops_dir, r), sort=False) for r in (DEFAULT_RULES, rules))
+    return marts.daily_sales_changes(before, after)
+
+
 def customer_lifetime_value(spark: SparkSession, drops_dir: str) -> DataFrame:
     return marts.customer_lifetime_value(_customer_fact(spark, drops_dir))
 

@@ -7,6 +7,7 @@ from compare import assert_same_rows
 
 from strata.plans import cleaning_reports, customer_reports, mart_reports, profile_reports, quality_reports, returns_reports
 from strata.plans.reference_sql import reference_sql
+from strata.rules import DEFAULT_RULES
 
 PLANS = {
     "clean_orders": cleaning_reports.clean_orders,
@@ -38,6 +39,7 @@ PLANS = {
     "customer_cohort_retention": customer_reports.customer_cohort_retention,
     "channel_sales_mix": customer_reports.channel_sales_mix,
     "product_affinity": customer_reports.product_affinity,
+    "rolling_active_customers": customer_reports.rolling_active_customers,
     "bronze_reingest_audit": profile_reports.bronze_reingest_audit,
     "returns_source_build": returns_reports.returns_source_build,
     "net_sales_after_returns": returns_reports.net_sales_after_returns,
@@ -66,3 +68,23 @@ def test_replay_under_changed_rules_matches_sql_with_the_same_rules(spark, data_
         "IN ('COMPLETED', 'CANCELLED')", "IN ('COMPLETED')"
     )
     assert assert_same_rows(replayed, drops_dir, sql) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_changes_by_new_rules_match_two_marts_in_sql(spark, data_root, folder):
+    drops_dir = str(data_root / folder)
+    before = reference_sql("daily_sales_summary")
+    after = before.replace("WHERE quantity >= 1", "WHERE quantity >= 2 AND product_id IS NOT NULL")
+    assert after != before
+    sql = f"""
+        SELECT order_date, category,
+          CASE WHEN b.total_orders IS NULL THEN 'added' WHEN a.total_orders IS NULL THEN 'removed' ELSE 'changed' END AS change,
+          b.total_revenue AS revenue_before, a.total_revenue AS revenue_after, b.total_orders AS orders_before,
+          a.total_orders AS orders_after, b.total_units AS units_before, a.total_units AS units_after
+        FROM ({before}) b FULL JOIN ({after}) a USING (order_date, category)
+        WHERE (b.total_revenue, b.total_orders, b.total_units) IS DISTINCT FROM (a.total_revenue, a.total_orders, a.total_units)"""
+    assert assert_same_rows(mart_reports.rule_change_diff(spark, drops_dir), drops_dir, sql) > 0
+
+
+def test_unchanged_rules_change_nothing(spark, small_dir):
+    assert mart_reports.rule_change_diff(spark, small_dir, DEFAULT_RULES).isEmpty()
