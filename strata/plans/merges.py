@@ -23,13 +23,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import conform, merges
 from strata.plans.silver import FACT
-from strata.session import path_exists
+from strata.session import path_exists, small_table
 from strata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,15 @@ MERGES_SCHEMA = "version bigint, entries map<string,string>, touched map<string,
 ORDERS_SCHEMA = "order_id string, number bigint, bucket string"
 
 
+@dataclass(frozen=True)
+class Contribution:
+    """What one batch adds to a mart, as stored: its entry and the buckets that hold it."""
+
+    batch: str
+    entry: str
+    buckets: list[str]
+
+
 class MartMerger:
     """Incremental upkeep of one mart under a lake root."""
 
@@ -73,7 +83,7 @@ class MartMerger:
         base = f"{self.base}/{kind}"
         paths = [path for b in sorted(buckets) if path_exists(self.spark, path := f"{base}/bucket={b}")]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
     def _append(self, kind: str, rows: DataFrame) -> None:
@@ -103,6 +113,10 @@ class MartMerger:
         the batches touch, before or now, are recomputed.  The fact rows are
         read from the lake unless given (rows of other batches are ignored).
         """
+        return self.take_in(self.prepare(batches, fact))
+
+    def prepare(self, batches: Sequence[str], fact: DataFrame | None = None) -> list[Contribution]:
+        """Store what each batch adds, in one pass over the fact; the mart stays as it is until it takes them in."""
         spec, keys, batches = self.spec, list(self.spec.keys), sorted(set(batches))
         if fact is None and len(batches) == 1:
             fact = self.lake.silver(FACT).read_partition(batches[0], conform.FACT_SCHEMA)
@@ -113,13 +127,21 @@ class MartMerger:
             lines = self._numbered(lines)
 
         merge = uuid.uuid4().hex
-        entries = {b: f"{merge}/{b}" for b in batches}
-        replaced = [self.entries[b] for b in batches if b in self.entries]
         new = merges.contribution(lines, spec).withColumn("entry", F.concat(F.lit(f"{merge}/"), "batch_date"))
         written = Observation()
         places = F.collect_set(F.struct("batch_date", "bucket")).alias("places")
         self._append("contributions", new.sortWithinPartitions("bucket", *keys).observe(written, places))
-        touched_by = {b: [bucket for batch, bucket in written.get["places"] if batch == b] for b in batches}
+        buckets: dict[str, list[str]] = {b: [] for b in batches}
+        for batch, bucket in written.get["places"]:
+            buckets[batch].append(bucket)
+        return [Contribution(b, f"{merge}/{b}", buckets[b]) for b in batches]
+
+    def take_in(self, contributions: Sequence[Contribution]) -> set[str]:
+        """Upsert the mart keys of prepared batches; the buckets touched."""
+        spec, keys, batches = self.spec, list(self.spec.keys), [c.batch for c in contributions]
+        entries = {c.batch: c.entry for c in contributions}
+        touched_by = {c.batch: c.buckets for c in contributions}
+        replaced = [self.entries[b] for b in batches if b in self.entries]
         touched = {bucket for b in batches for bucket in (*touched_by[b], *self.touched.get(b, ()))}
 
         slots: dict[str, int | None] = {}
@@ -158,13 +180,16 @@ class MartMerger:
         return {b: hidden[b] if b in filled else None for b in touched}
 
     def _log(self, *merge) -> None:
-        self.spark.createDataFrame([merge], MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/merges")
+        small_table(self.spark, [merge], MERGES_SCHEMA).write.mode("append").parquet(f"{self.base}/merges")
         self._take_in(*merge)
 
 
 def merge_all(spark: SparkSession, lake: Lake, spec: merges.MergeSpec, batches: Sequence[str]) -> DataFrame:
-    """Merge the given Silver batches one at a time in ascending order; the mart afterwards."""
+    """Merge the given Silver batches one at a time in ascending order; the mart afterwards.
+
+    What they add is stored in one pass before the first merge.
+    """
     merger = MartMerger(lake, spec)
-    for b in sorted(batches):
-        merger.merge_batch(b)
+    for contribution in merger.prepare(batches) if batches else ():
+        merger.take_in([contribution])
     return merger.read_mart()

@@ -9,7 +9,7 @@ from small_drops import customer, frames, order, product
 
 from strata.operators import merges
 from strata.plans import silver
-from strata.plans.merges import MartMerger
+from strata.plans.merges import MartMerger, merge_all
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
 
@@ -37,6 +37,15 @@ def test_an_order_sent_again_counts_once(lake):
     assert rows(MartMerger(lake, merges.DAILY_SALES)) == rows(merger)
 
 
+def test_many_batches_are_read_once_and_merged_one_at_a_time(spark, lake, monkeypatch):
+    read, silver_table = [], Lake.silver
+    monkeypatch.setattr(Lake, "silver", lambda self, table: read.append(table) or silver_table(self, table))
+    mart = merge_all(spark, lake, merges.DAILY_SALES, [THREE, ONE, TWO])
+    assert read == [silver.FACT]
+    assert MartMerger(lake, merges.DAILY_SALES).version == 3
+    assert sorted(map(tuple, mart.collect())) == [(ONE, "Home", 6.0, 2, 3.0), (TWO, "Home", 2.0, 1, 1.0), (THREE, "Home", 2.0, 1, 1.0)]
+
+
 def test_a_merge_leaves_other_days_alone(lake):
     merger = MartMerger(lake, merges.DAILY_SALES)
     merger.merge_batches([ONE, TWO, THREE])
