@@ -7,6 +7,7 @@ from small_drops import customer, order, product, store
 
 from strata.plans import batch_runs, silver
 from strata.session import new_run_dir
+from strata.sources import drops
 from strata.sources.csv_drops import CsvDrops, MissingDropFileError
 from strata.sources.lake import Lake
 
@@ -66,6 +67,18 @@ def test_positions_and_missing_files(spark, raw_zone):
         source.read("products", [TWO])
 
 
+def test_stored_drops_are_read_once_for_all_dates(spark, tmp_path, monkeypatch):
+    days = [ONE, TWO, THREE]
+    orders = [order(f"O{k}", day, product="P1" if day != TWO else None) for k, day in enumerate(days)]
+    drops_dir = store(spark, tmp_path, orders, [customer("C1", d) for d in days], [product("P1", d) for d in days])
+    read, stored = [], drops.StoredDrops.read
+    monkeypatch.setattr(drops.StoredDrops, "read", lambda self, table, batches=None: read.append(table) or stored(self, table, batches))
+    lake = Lake(spark, new_run_dir(spark, "backfill"))
+    assert batch_runs.run_backfill(spark, drops_dir, lake, dates_together=2)[1] == THREE
+    assert sorted(read) == ["customers", "orders", "products"]
+    assert batch_runs.completed_dates(lake) == {ONE: (True, True), TWO: (True, False), THREE: (True, True)}
+
+
 def test_a_stopped_backfill_ends_like_an_uninterrupted_one(spark, tmp_path):
     days = [ONE, TWO, THREE, FOUR]
     orders = [order(f"O{k}", day, price=str(k), product="P1" if day != FOUR else None) for k, day in enumerate(days)]
