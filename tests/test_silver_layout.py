@@ -5,10 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import functions as F
-from small_drops import customer, frames, order, product
+from small_drops import customer, frames, order, product, store
 
 from strata.operators import conform
-from strata.plans import silver
+from strata.plans import gold, lake_reports, silver
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
 
@@ -40,3 +40,12 @@ def test_the_customer_lookup_leaves_rows_ready_to_be_stored(spark):
     # Orders move for their first lines and for the lookup, customers likewise; the join itself moves nothing.
     assert plan.count("Exchange ") == 4, plan
     assert fact.select(F.col("customer_name")).first()[0] == "Ann"
+
+
+def test_exported_marts_share_one_computed_fact(spark, tmp_path, monkeypatch):
+    seen, publish = [], gold.publish
+    monkeypatch.setattr(gold, "publish", lambda lake, fact: seen.append((fact, fact.storageLevel.useDisk)) or publish(lake, fact))
+    drops_dir = store(spark, tmp_path, [order("O1", ONE)], [customer("C1", ONE)], [product("P1", ONE)])
+    assert lake_reports.mart_csv_export(spark, drops_dir).count() == 3
+    ((fact, kept),) = seen
+    assert kept and not fact.storageLevel.useDisk
