@@ -42,6 +42,23 @@ def test_the_customer_lookup_leaves_rows_ready_to_be_stored(spark):
     assert fact.select(F.col("customer_name")).first()[0] == "Ann"
 
 
+def test_orders_are_moved_once_for_cleaning_and_both_lookups(spark):
+    orders, customers, products = frames(spark, [order("O1", ONE)], [customer("C1", ONE)], [product("P1", ONE)])
+    pieces = silver.pieces_by_lines({ONE: 1})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = conform.clean_orders(orders, strict=True, pieces=pieces)
+        fact = conform.conform_fact(clean, customers, products, pieces=pieces)
+        with silver.rows_stay_in_pieces(spark):
+            plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One for the orders and one for each dimension.
+    assert plan.count("Exchange ") == 3, plan
+    assert conform.PIECE not in fact.columns
+    assert fact.select("customer_name", "order_date", "line_total").first() == ("Ann", ONE, 2.0)
+
+
 def test_exported_marts_share_one_computed_fact(spark, tmp_path, monkeypatch):
     seen, publish = [], gold.publish
     monkeypatch.setattr(gold, "publish", lambda lake, fact: seen.append((fact, fact.storageLevel.useDisk)) or publish(lake, fact))
