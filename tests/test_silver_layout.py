@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from small_drops import customer, frames, order, product, store
 
 from strata.operators import conform
+from strata.operators.cleaning import keep_first
 from strata.plans import gold, lake_reports, silver
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
@@ -59,6 +60,14 @@ def test_orders_are_moved_once_for_cleaning_and_both_lookups(spark):
     assert fact.select("customer_name", "order_date", "line_total").first() == ("Ann", ONE, 2.0)
 
 
+def test_the_first_lines_are_found_without_sorting_before_the_shuffle(spark):
+    orders, _, _ = frames(spark, [order("O1", ONE), order("O1", ONE, line=3)], [customer("C1", ONE)], [product("P1", ONE)])
+    first = keep_first(orders, ["order_id"])
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Sort " not in plan.split("Exchange ", 1)[1], plan
+    assert first.count() == 1
+
+
 def test_exported_marts_share_one_computed_fact(spark, tmp_path, monkeypatch):
     seen, publish = [], gold.publish
     monkeypatch.setattr(gold, "publish", lambda lake, fact: seen.append((fact, fact.storageLevel.useDisk)) or publish(lake, fact))
