@@ -14,6 +14,10 @@ when they were merged before.  Under ``<root>/merge/<mart>/`` lie
 * ``merges/`` - one row per merge, written last: the entries of its batches and
   the copies that are current from then on.
 
+A batch that is new to a customer or product mart is added to the rows of its
+buckets.  For a batch that is merged again, and in the daily sales mart, the
+keys it touches are recomputed from the contributions of all batches.
+
 A merge that stops at any step leaves readers the mart as it was, and later
 merges ignore what it wrote.  Only one writer may merge at a time.
 """
@@ -42,11 +46,15 @@ ORDERS_SCHEMA = "order_id string, number bigint, bucket string"
 
 @dataclass(frozen=True)
 class Contribution:
-    """What one batch adds to a mart, as stored: its entry and the buckets that hold it."""
+    """What one batch adds to a mart, as stored: its entry and the buckets that hold it.
+
+    ``known`` are the entries among which orders held by several batches were looked for.
+    """
 
     batch: str
     entry: str
     buckets: list[str]
+    known: frozenset[str]
 
 
 class MartMerger:
@@ -57,8 +65,10 @@ class MartMerger:
         self.base = f"{lake.root}/merge/{spec.mart}"
         lines = merges.countable(self.spark.createDataFrame([], conform.FACT_SCHEMA), spec)
         empty = merges.contribution(lines.withColumn("number", F.lit(None).cast("bigint")), spec)
+        if spec.orders == "id":
+            empty = merges.with_sharing_batches(empty, spec)
         self.contribution_schema = empty.withColumn("entry", F.lit("")).schema
-        self.mart_schema = merges.recompute(empty, spec).withColumn("slot", F.lit(0)).schema
+        self.mart_schema = merges.recompute(empty, spec).schema
         self._read_state()
 
     def _read_state(self) -> None:
@@ -90,16 +100,16 @@ class MartMerger:
         rows.write.mode("append").partitionBy("bucket").parquet(f"{self.base}/{kind}")
 
     def _read_current(self, buckets: Iterable[str]) -> DataFrame:
-        """Current mart rows of the given buckets, with their bucket."""
-        slots = {b: self.slots.get(b) for b in buckets}
-        stored = {b for b, slot in slots.items() if slot is not None}
-        in_second = F.col("bucket").isin(*[b for b in stored if slots[b] == 1])
-        rows = self._read_buckets("mart", self.mart_schema, stored)
-        return rows.where(F.col("slot") == in_second.cast("int")).drop("slot")
+        """Current stored mart rows of the given buckets, with their bucket."""
+        base = f"{self.base}/mart"
+        paths = [f"{base}/bucket={b}/slot={slot}" for b in sorted(buckets) if (slot := self.slots.get(b)) is not None]
+        if not paths:
+            return small_table(self.spark, [], self.mart_schema)
+        return self.spark.read.schema(self.mart_schema).option("basePath", base).parquet(*paths).select(*self.mart_schema.names)
 
     def read_mart(self) -> DataFrame:
         """The mart as the last merge left it."""
-        return self._read_current(self.slots).drop("bucket")
+        return merges.present(self._read_current(self.slots), self.spec)
 
     # -- merging ---------------------------------------------------------------
     def merge_batch(self, batch: str, fact_batch: DataFrame | None = None) -> set[str]:
@@ -128,13 +138,28 @@ class MartMerger:
 
         merge = uuid.uuid4().hex
         new = merges.contribution(lines, spec).withColumn("entry", F.concat(F.lit(f"{merge}/"), "batch_date"))
+        if spec.orders == "id":
+            new = self._with_sharing_batches(new, merge)
+        else:
+            new = new.hint("rebalance", "bucket")
         written = Observation()
         places = F.collect_set(F.struct("batch_date", "bucket")).alias("places")
-        self._append("contributions", new.sortWithinPartitions("bucket", *keys).observe(written, places))
+        # Sorted by entry, a merge reads little more than its own rows.
+        self._append("contributions", new.sortWithinPartitions("bucket", "entry", *keys).observe(written, places))
         buckets: dict[str, list[str]] = {b: [] for b in batches}
         for batch, bucket in written.get["places"]:
             buckets[batch].append(bucket)
-        return [Contribution(b, f"{merge}/{b}", buckets[b]) for b in batches]
+        known = frozenset([*self.entries.values(), *(f"{merge}/{b}" for b in batches)])
+        return [Contribution(b, f"{merge}/{b}", buckets[b], known) for b in batches]
+
+    def _with_sharing_batches(self, new: DataFrame, merge: str) -> DataFrame:
+        """New contributions with the other batches, merged before or new as well, that hold the same orders."""
+        if not self.entries:
+            return merges.with_sharing_batches(new, self.spec)
+        stored = self._read_buckets("contributions", self.contribution_schema, {b for touched in self.touched.values() for b in touched})
+        live = stored.where(F.col("entry").isin(*self.entries.values())).select(*new.columns)
+        both = merges.with_sharing_batches(merges.in_order_pieces(new.unionByName(live)), self.spec)
+        return both.where(F.col("entry").startswith(f"{merge}/"))
 
     def take_in(self, contributions: Sequence[Contribution]) -> set[str]:
         """Upsert the mart keys of prepared batches; the buckets touched."""
@@ -145,17 +170,28 @@ class MartMerger:
         touched = {bucket for b in batches for bucket in (*touched_by[b], *self.touched.get(b, ()))}
 
         slots: dict[str, int | None] = {}
-        if touched:
+        if touched and self._is_addition(contributions):
+            new = self._read_buckets("contributions", self.contribution_schema, touched).where(F.col("entry").isin(*entries.values()))
+            merged = merges.add(self._read_current(touched), new, spec, list(self.entries))
+            slots = self._write_hidden_copies(merged, touched)
+        elif touched:
             stored = self._read_buckets("contributions", self.contribution_schema, touched)
             affected = stored.where(F.col("entry").isin(*entries.values(), *replaced)).select(*keys).distinct()
             live = stored.where(F.col("entry").isin(*(self.entries | entries).values()))
             recomputed = merges.recompute(live.join(affected, keys, "left_semi"), spec)
             merged = merges.upsert(self._read_current(touched), recomputed, affected, keys)
-            slots = self._write_hidden_copies(merged, touched)
+            slots = self._write_hidden_copies(merged.hint("rebalance", "bucket"), touched)
         self._log(self.version + 1, entries, touched_by, slots)
         log.info("merged batch_date(s) %s into %s: %d buckets replaced", ", ".join(batches), spec.mart, len(slots))
         return touched
 
+    def _is_addition(self, contributions: Sequence[Contribution]) -> bool:
+        """Whether these are one new batch, of which it is known what orders the merged ones hold."""
+        if self.spec.orders == "bitmap" or len(contributions) != 1:
+            return False
+        (new,) = contributions
+        return new.batch not in self.entries and new.known.issuperset(self.entries.values())
+
     def _numbered(self, lines: DataFrame) -> DataFrame:
         """The lines with the numbers of their orders, after numbering new ones."""
         buckets = {r[0] for r in lines.select("bucket").distinct().collect()}  # a batch's order days
@@ -169,8 +205,7 @@ class MartMerger:
         written = Observation()
         rows = merged.withColumn("slot", F.col("bucket").isin(*[b for b in touched if hidden[b] == 1]).cast("int"))
         (
-            rows.hint("rebalance", "bucket")
-            .observe(written, F.collect_set("bucket").alias("buckets"))
+            rows.observe(written, F.collect_set("bucket").alias("buckets"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "slot")

@@ -82,3 +82,31 @@ def test_a_merge_stopped_before_its_log_changes_nothing(lake, monkeypatch):
     assert rows(again) == [*before, (THREE, "Home", 2.0, 1, 1.0)]
     again.merge_batch(TWO)
     assert rows(again)[0] == (ONE, "Home", 6.0, 2, 3.0)
+
+
+@pytest.mark.parametrize("days", [(ONE, TWO, THREE), (THREE, ONE, TWO)])
+@pytest.mark.parametrize("together", [True, False])
+def test_new_batches_are_added_without_earlier_contributions(lake, monkeypatch, days, together):
+    merger = MartMerger(lake, merges.CUSTOMER_VALUE)
+
+    def stop(*args):
+        raise AssertionError("earlier batches were read again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merges, "recompute", stop)
+        prepared = {c.batch: c for c in merger.prepare([ONE, TWO, THREE])} if together else {}
+        for day in days:
+            merger.take_in([prepared[day] if together else merger.prepare([day])[0]])
+    # Order a came on two days and counts once.
+    expected = [("C1", "Ann", "Pune", 10.0, 4, ONE, THREE)]
+    assert rows(merger) == expected
+    merger.merge_batch(TWO)
+    assert rows(merger) == expected == rows(MartMerger(lake, merges.CUSTOMER_VALUE))
+
+
+def test_a_batch_prepared_before_others_were_merged_counts_shared_orders_once(lake):
+    merger = MartMerger(lake, merges.CUSTOMER_VALUE)
+    early = merger.prepare([TWO])
+    merger.merge_batch(ONE)
+    merger.take_in(early)
+    assert rows(merger) == [("C1", "Ann", "Pune", 8.0, 3, ONE, TWO)]
