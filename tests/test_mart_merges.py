@@ -110,3 +110,15 @@ def test_a_batch_prepared_before_others_were_merged_counts_shared_orders_once(la
     merger.merge_batch(ONE)
     merger.take_in(early)
     assert rows(merger) == [("C1", "Ann", "Pune", 8.0, 3, ONE, TWO)]
+
+
+def test_new_batches_are_added_to_product_revenue(lake, monkeypatch):
+    merger = MartMerger(lake, merges.PRODUCT_REVENUE)
+
+    def stop(*args):
+        raise AssertionError("earlier batches were read again")
+
+    monkeypatch.setattr(merges, "recompute", stop)
+    for day in (TWO, ONE, THREE):
+        merger.merge_batch(day)
+    assert rows(merger) == [("P1", "Lamp", "Home", 10.0, 5.0)]
